@@ -14,8 +14,8 @@ module computes the same running values in two levels instead:
    combined with the local ones.
 
 Supported running values: sums (also counts), sums floored at zero (a score that
-never drops below 0, computed as ``s - least(0, min prefix s)``), and the last
-non-null value so far.
+never drops below 0, computed as ``s - least(0, min prefix s)``), maxima, and the
+last non-null value so far.
 """
 
 from __future__ import annotations
@@ -51,6 +51,7 @@ class Scan:
     sums: dict = field(default_factory=dict)
     floored: dict = field(default_factory=dict)
     lasts: dict = field(default_factory=dict)
+    maxes: dict = field(default_factory=dict)
     row_number: str | None = None
 
 
@@ -66,7 +67,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     if scan.row_number:
         sums[scan.row_number] = F.lit(1)
     inputs = {}
-    for i, (name, c) in enumerate(list(sums.items()) + list(scan.floored.items()) + list(scan.lasts.items())):
+    every = list(sums.items()) + list(scan.floored.items()) + list(scan.lasts.items()) + list(scan.maxes.items())
+    for i, (name, c) in enumerate(every):
         inputs[name] = f"_in{i}"
         d = d.withColumn(f"_in{i}", c)
 
@@ -79,6 +81,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
         d = d.withColumn(f"_lm_{inputs[name]}", F.min(f"_ls_{inputs[name]}").over(upto))
     for name in scan.lasts:
         d = d.withColumn(f"_ll_{inputs[name]}", F.last(inputs[name], ignorenulls=True).over(upto))
+    for name in scan.maxes:
+        d = d.withColumn(f"_lx_{inputs[name]}", F.max(inputs[name]).over(upto))
 
     # One summary row per chunk.
     aggs = []
@@ -89,6 +93,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     for name in scan.lasts:
         c = inputs[name]
         aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_lrn"))).alias(f"_cl_{c}"))
+    for name in scan.maxes:
+        aggs.append(F.max(inputs[name]).alias(f"_cx_{inputs[name]}"))
     summary = d.groupBy(*keys, "_chunk").agg(*aggs)
 
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,8 +107,12 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     for name in scan.lasts:
         c = inputs[name]
         summary = summary.withColumn(f"_pl_{c}", F.last(f"_cl_{c}", ignorenulls=True).over(before))
+    for name in scan.maxes:
+        c = inputs[name]
+        summary = summary.withColumn(f"_px_{c}", F.max(f"_cx_{c}").over(before))
     carried = [f"_off_{inputs[n]}" for n in list(sums) + list(scan.floored)]
     carried += [f"_pm_{inputs[n]}" for n in scan.floored] + [f"_pl_{inputs[n]}" for n in scan.lasts]
+    carried += [f"_px_{inputs[n]}" for n in scan.maxes]
     summary = summary.select(*keys, "_chunk", *carried)
 
     out = d.join(summary, on=[*keys, "_chunk"], how="inner")
@@ -117,5 +127,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     for name in scan.lasts:
         c = inputs[name]
         out = out.withColumn(name, F.coalesce(F.col(f"_ll_{c}"), F.col(f"_pl_{c}")))
-    outputs = set(sums) | set(scan.floored) | set(scan.lasts)
+    for name in scan.maxes:
+        c = inputs[name]
+        out = out.withColumn(name, F.greatest(F.col(f"_lx_{c}"), F.col(f"_px_{c}")))
+    outputs = set(sums) | set(scan.floored) | set(scan.lasts) | set(scan.maxes)
     return out.drop(*[c for c in out.columns if c not in before_cols and c not in outputs])
