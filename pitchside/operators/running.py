@@ -62,7 +62,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     decreases along it. Running values include the current row.
     """
     before_cols = set(df.columns)
-    d = df.withColumn("_chunk", chunk)
+    d = df.withColumn("_chunk", chunk).repartition(*keys, "_chunk")
     sums = dict(scan.sums)
     if scan.row_number:
         sums[scan.row_number] = F.lit(1)
