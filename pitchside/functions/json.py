@@ -21,6 +21,16 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def with_parsed(df, text: str, name: str = "_payload"):
+    """Add the parsed Variant of ``text`` as a column and return (df, column).
+
+    A projected Variant is computed once per row; an inline ``parse`` can be
+    evaluated again by every path read that uses it. Drop the column before any
+    shuffle so Variants are never exchanged.
+    """
+    return df.withColumn(name, parse(text)), F.col(name)
+
+
 def _at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 

@@ -59,8 +59,9 @@ def running_match_state(events: DataFrame, extra: Scan | None = None) -> DataFra
     Expects one row per event (see ``first_copy``) and adds ``side``.
     ``extra`` adds more running values to the same scan.
     """
-    v = J.parse("data")
-    ev = events.withColumn("side", J.side(v)).withColumn("_minute_in", J.integer(v, "$.match_minute"))
+    parsed, v = J.with_parsed(events, "data", "_ms_payload")
+    ev = (parsed.withColumn("side", J.side(v)).withColumn("_minute_in", J.integer(v, "$.match_minute"))
+          .drop("_ms_payload"))
     home, away = goal_deltas(F.col("event_type"), F.col("side"))
     scan = Scan(floored={"home_score": home, "away_score": away},
                 lasts={"period": R.period_after(F.col("event_type")), "match_minute": F.col("_minute_in")})
