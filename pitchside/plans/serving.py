@@ -169,6 +169,19 @@ FROM {Q.distinct_events()} WHERE event_type = 'GOAL_SCORED' AND CAST(occurred_at
 """
 
 
+def events_in_range_stored(spark: SparkSession, warehouse_path: str, event_type: str = "GOAL_SCORED",
+                           day: dt.date = dt.date(2025, 10, 18)) -> DataFrame:
+    """The same lookup over the month-partitioned warehouse table: the month
+    filter prunes every partition that cannot hold the day."""
+    rows = (spark.read.parquet(warehouse_path)
+            .filter(F.col("occurred_month") == day.strftime("%Y-%m"))
+            .filter((F.col("occurred_date") == F.lit(day)) & (F.col("event_type") == event_type)))
+    ranked = prefix_scan(rows.dropDuplicates(["event_id"]).withColumn("_all", F.lit(0)), ["_all"],
+                         [F.col("occurred_at"), F.col("event_id")], time_order_chunk(F.col("occurred_at")),
+                         Scan(row_number="position"))
+    return ranked.select(F.col("position").cast("int").alias("position"), "event_id", "match_id", "occurred_at")
+
+
 def search(events: DataFrame, path: str, value: str, substring: str) -> DataFrame:
     """Events whose payload has a JSON string ``value`` at ``path``, and events
     whose payload text contains ``substring`` (case-sensitive)."""
