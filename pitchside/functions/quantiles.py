@@ -32,42 +32,48 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: Column | str, pro
     v = df.select(*groups, val.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     v = v.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
 
-    hist = v.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    # Level 1: bucket counts, running counts per group, and the buckets that hold
+    # a needed rank (floor and ceiling of 1 + p (n - 1) for each p).
     by_bucket = Window.partitionBy(*groups).orderBy("_b")
-    hist = (hist.withColumn("_before", F.coalesce(F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    hist = (v.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_before", F.coalesce(F.sum("_c").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                                              F.lit(0)))
             .withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups))))
 
-    # Ranks needed per group: floor and ceiling of 1 + p (n - 1) for each p.
-    n = hist.select(*groups, "_n").distinct()
-    rank_rows = []
-    for name, p in probs.items():
+    def ranks(p):
         h = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - F.lit(1))
-        rank_rows.append(F.struct(F.lit(name).alias("q"), F.floor(h).alias("lo"), F.ceil(h).alias("hi"),
-                                  (h - F.floor(h)).alias("frac")))
-    targets = n.select(*groups, "_n", F.explode(F.array(*rank_rows)).alias("t")).select(*groups, "_n", "t.*")
-    ranks = (targets.select(*groups, F.explode(F.array("lo", "hi")).alias("r")).distinct())
-
-    located = (ranks.join(hist, on=groups)
-               .filter((F.col("r") > F.col("_before")) & (F.col("r") <= F.col("_before") + F.col("_c")))
-               .select(*groups, "r", "_b", "_before"))
-
-    buckets = located.select(*groups, "_b").distinct()
-    opened = v.join(buckets, on=[*groups, "_b"], how="left_semi")
-    counts = opened.groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_c2"))
+        return F.floor(h), F.ceil(h), h - F.floor(h)
+
+    def holds(lo, hi):
+        return lambda r: (r > lo) & (r <= hi)
+
+    needed = F.lit(False)
+    for p in probs.values():
+        lo, hi, _ = ranks(p)
+        inside = holds(F.col("_before"), F.col("_before") + F.col("_c"))
+        needed = needed | inside(lo) | inside(hi)
+    located = hist.filter(needed).select(*groups, "_b", "_before", "_n")
+
+    # Level 2: distinct values and their counts inside the located buckets only.
+    opened = v.join(located.select(*groups, "_b"), on=[*groups, "_b"], how="left_semi")
+    counts = (opened.groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_c2"))
+              .join(located, on=[*groups, "_b"]))
     by_value = Window.partitionBy(*groups, "_b").orderBy("_v")
-    counts = counts.withColumn("_before2", F.coalesce(F.sum("_c2").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-
-    at_rank = (located.join(counts, on=[*groups, "_b"])
-               .filter((F.col("r") > F.col("_before") + F.col("_before2"))
-                       & (F.col("r") <= F.col("_before") + F.col("_before2") + F.col("_c2")))
-               .select(*groups, "r", "_v"))
-
-    lo = at_rank.select(*groups, F.col("r").alias("lo"), F.col("_v").alias("_vlo"))
-    hi = at_rank.select(*groups, F.col("r").alias("hi"), F.col("_v").alias("_vhi"))
-    res = (targets.join(lo, on=[*groups, "lo"]).join(hi, on=[*groups, "hi"])
-           .withColumn("_q", F.col("_vlo") + F.col("frac") * (F.col("_vhi") - F.col("_vlo"))))
-    return (res.groupBy(*groups).pivot("q", list(probs)).agg(F.first("_q"))
-            .join(n, on=groups))
+    counts = (counts.withColumn("_lo_rank", F.col("_before") + F.coalesce(
+        F.sum("_c2").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_hi_rank", F.col("_lo_rank") + F.col("_c2")))
+
+    # Each value covers ranks (_lo_rank, _hi_rank]; read the needed ranks per group.
+    aggs = [F.first("_n").alias("_n")]
+    for name, p in probs.items():
+        lo, hi, frac = ranks(p)
+        cover = holds(F.col("_lo_rank"), F.col("_hi_rank"))
+        aggs += [F.max(F.when(cover(lo), F.col("_v"))).alias(f"{name}_lo"),
+                 F.max(F.when(cover(hi), F.col("_v"))).alias(f"{name}_hi"),
+                 F.first(frac).alias(f"{name}_frac")]
+    res = counts.groupBy(*groups).agg(*aggs)
+    return res.select(*groups, *[(F.col(f"{n}_lo") + F.col(f"{n}_frac") * (F.col(f"{n}_hi") - F.col(f"{n}_lo"))).alias(n)
+                                 for n in probs], "_n")
 
 
 def histogram_quantile(bucket_counts: DataFrame, groups: list[str], bounds: tuple[float, ...],
