@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pitchside.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
@@ -20,6 +18,8 @@ def sf_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pitchside.session import local_session
+
     scratch = tempfile.mkdtemp(prefix="pitchside-test-")
     s = local_session(cores=4, shuffle_partitions=8, checkpoint_dir=os.path.join(scratch, "checkpoints"))
     yield s

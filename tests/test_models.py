@@ -1,4 +1,4 @@
-"""Learned models are judged on matches they were not trained on."""
+"""Learned models are checked on matches they were not trained on."""
 
 import numpy as np
 
