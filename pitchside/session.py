@@ -50,3 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` under ``spark.checkpoint.dir`` when the session names
+    one, so later branches read it instead of recomputing it (and a lost
+    executor does not replay its whole lineage). Without a checkpoint folder
+    the frame is returned as is and recomputed where used."""
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
