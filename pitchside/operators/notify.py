@@ -73,9 +73,8 @@ def player_followers(users: DataFrame) -> DataFrame:
 def audience_counts(events: DataFrame, matches: DataFrame, users: DataFrame) -> DataFrame:
     """Per notifiable event, the number of distinct users who follow it and whose
     level lets it through (no per-match cap)."""
-    v = J.parse("data")
-    ev = (notifiable(events).dropDuplicates(["event_id"])
-          .select("event_id", "match_id", "event_type", event_players(v).alias("players")))
+    ev, v = J.with_parsed(notifiable(events).dropDuplicates(["event_id"]), "data")
+    ev = ev.select("event_id", "match_id", "event_type", event_players(v).alias("players"))
     aud = match_audience(matches, users)
     per_level = aud.groupBy("match_id", "level").agg(F.count(F.lit(1)).alias("n"))
     by_match = (ev.select("event_id", "match_id", F.explode(admitting_levels(F.col("event_type"))).alias("level"))
@@ -110,10 +109,9 @@ def route(events: DataFrame, matches: DataFrame, users: DataFrame,
     audience is joined; player-only followers are capped per (user, match).
     ``events`` are first copies (one row per event of a match).
     """
-    v = J.parse("data")
-    ev = (notifiable(events)
-          .select("event_id", "match_id", "event_type", "sequence_number", "occurred_at",
-                  event_players(v).alias("players")))
+    ev, v = J.with_parsed(notifiable(events), "data")
+    ev = ev.select("event_id", "match_id", "event_type", "sequence_number", "occurred_at",
+                   event_players(v).alias("players"))
     order = [F.col("sequence_number").asc_nulls_last(), F.col("occurred_at"), F.col("event_id")]
     per_level = ev.select("*", F.explode(admitting_levels(F.col("event_type"))).alias("level"))
     first_per_level = (per_level.withColumn("_rank", F.row_number().over(

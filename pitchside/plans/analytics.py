@@ -121,9 +121,8 @@ def statistics(events: DataFrame) -> DataFrame:
     possession is the share of sided events (50/50 when none), shots are goals
     plus missed penalties, on target is goals, fouls are the opponent's free
     kicks and awarded penalties."""
-    v = J.parse("data")
-    ev = (distinct_events(events).withColumn("side", J.side(v))
-          .withColumn("_xg", J.number(v, "$.expected_goals")))
+    ev, v = J.with_parsed(distinct_events(events), "data")
+    ev = ev.withColumn("side", J.side(v)).withColumn("_xg", J.number(v, "$.expected_goals")).drop("_payload")
     et, sd = F.col("event_type"), F.col("side")
     home, away = sd == "HOME", sd == "AWAY"
     shot = et.isin(*SHOT_TYPES)
@@ -270,10 +269,9 @@ FROM match_events GROUP BY match_id
 def minute_windows(events: DataFrame, seconds: int = 60) -> DataFrame:
     """Tumbling event-time statistics per match: counts by side, goals, cards,
     expected goals and the home share of sided events."""
-    v = J.parse("data")
-    ev = (distinct_events(events).withColumn("side", J.side(v))
-          .withColumn("_xg", J.number(v, "$.expected_goals"))
-          .withColumn("window_start", window_start(F.col("occurred_at"), seconds)))
+    ev, v = J.with_parsed(distinct_events(events), "data")
+    ev = (ev.withColumn("side", J.side(v)).withColumn("_xg", J.number(v, "$.expected_goals"))
+          .withColumn("window_start", window_start(F.col("occurred_at"), seconds)).drop("_payload"))
     return _window_stats(ev)
 
 
@@ -309,8 +307,9 @@ GROUP BY ALL
 def trend_windows(events: DataFrame, seconds: int = 300) -> DataFrame:
     """Momentum per match and tumbling window: home minus away events, home share
     and its change since the previous window with a share."""
-    ev = (distinct_events(events).withColumn("side", J.side(J.parse("data")))
-          .withColumn("window_start", window_start(F.col("occurred_at"), seconds)))
+    ev, v = J.with_parsed(distinct_events(events), "data")
+    ev = (ev.withColumn("side", J.side(v)).withColumn("window_start", window_start(F.col("occurred_at"), seconds))
+          .drop("_payload"))
     sd = F.col("side")
     agg = (ev.groupBy("match_id", "window_start")
            .agg(F.count_if(sd == "HOME").alias("home_events"), F.count_if(sd == "AWAY").alias("away_events"))

@@ -121,10 +121,10 @@ KEY_TYPES = ("GOAL_SCORED", "YELLOW_CARD", "RED_CARD", "SUBSTITUTION")
 
 def key_events(events: DataFrame) -> DataFrame:
     """Goals, cards and substitutions of every match in time order."""
-    v = J.parse("data")
-    ev = (distinct_events(events).filter(F.col("event_type").isin(*KEY_TYPES))
-          .withColumn("minute", J.integer(v, "$.match_minute")).withColumn("side", J.side(v))
-          .withColumn("player_id", J.player_id(v, ("$.scorer.player_id", "$.player.player_id", "$.player_out.player_id"))))
+    ev, v = J.with_parsed(distinct_events(events).filter(F.col("event_type").isin(*KEY_TYPES)), "data")
+    ev = (ev.withColumn("minute", J.integer(v, "$.match_minute")).withColumn("side", J.side(v))
+          .withColumn("player_id", J.player_id(v, ("$.scorer.player_id", "$.player.player_id", "$.player_out.player_id")))
+          .drop("_payload"))
     ranked = prefix_scan(ev, ["match_id"], [F.col("occurred_at"), F.col("sequence_number").asc_nulls_last(),
                                             F.col("event_id")],
                          time_order_chunk(F.col("occurred_at")), Scan(row_number="position"))
