@@ -14,8 +14,8 @@ module computes the same running values in two levels instead:
    combined with the local ones.
 
 Supported running values: sums (also counts), sums floored at zero (a score that
-never drops below 0, computed as ``s - least(0, min prefix s)``), maxima, and the
-last non-null value so far.
+never drops below 0, computed as ``s - least(0, min prefix s)``), maxima, the
+last non-null value so far, and the previous row's value.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ class Scan:
     floored: dict = field(default_factory=dict)
     lasts: dict = field(default_factory=dict)
     maxes: dict = field(default_factory=dict)
+    previous: dict = field(default_factory=dict)
     row_number: str | None = None
 
 
@@ -67,7 +68,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     if scan.row_number:
         sums[scan.row_number] = F.lit(1)
     inputs = {}
-    every = list(sums.items()) + list(scan.floored.items()) + list(scan.lasts.items()) + list(scan.maxes.items())
+    every = (list(sums.items()) + list(scan.floored.items()) + list(scan.lasts.items()) + list(scan.maxes.items())
+             + list(scan.previous.items()))
     for i, (name, c) in enumerate(every):
         inputs[name] = f"_in{i}"
         d = d.withColumn(f"_in{i}", c)
@@ -83,6 +85,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
         d = d.withColumn(f"_ll_{inputs[name]}", F.last(inputs[name], ignorenulls=True).over(upto))
     for name in scan.maxes:
         d = d.withColumn(f"_lx_{inputs[name]}", F.max(inputs[name]).over(upto))
+    for name in scan.previous:
+        d = d.withColumn(f"_lp_{inputs[name]}", F.lag(inputs[name], 1).over(local))
 
     # One summary row per chunk.
     aggs = []
@@ -95,6 +99,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
         aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_lrn"))).alias(f"_cl_{c}"))
     for name in scan.maxes:
         aggs.append(F.max(inputs[name]).alias(f"_cx_{inputs[name]}"))
+    for name in scan.previous:
+        aggs.append(F.max_by(F.col(inputs[name]), F.col("_lrn")).alias(f"_ce_{inputs[name]}"))
     summary = d.groupBy(*keys, "_chunk").agg(*aggs)
 
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,9 +116,12 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     for name in scan.maxes:
         c = inputs[name]
         summary = summary.withColumn(f"_px_{c}", F.max(f"_cx_{c}").over(before))
+    for name in scan.previous:
+        c = inputs[name]
+        summary = summary.withColumn(f"_pe_{c}", F.last(f"_ce_{c}").over(before))
     carried = [f"_off_{inputs[n]}" for n in list(sums) + list(scan.floored)]
     carried += [f"_pm_{inputs[n]}" for n in scan.floored] + [f"_pl_{inputs[n]}" for n in scan.lasts]
-    carried += [f"_px_{inputs[n]}" for n in scan.maxes]
+    carried += [f"_px_{inputs[n]}" for n in scan.maxes] + [f"_pe_{inputs[n]}" for n in scan.previous]
     summary = summary.select(*keys, "_chunk", *carried)
 
     out = d.join(summary, on=[*keys, "_chunk"], how="inner")
@@ -130,5 +139,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], chunk: Colu
     for name in scan.maxes:
         c = inputs[name]
         out = out.withColumn(name, F.greatest(F.col(f"_lx_{c}"), F.col(f"_px_{c}")))
-    outputs = set(sums) | set(scan.floored) | set(scan.lasts) | set(scan.maxes)
+    for name in scan.previous:
+        c = inputs[name]
+        out = out.withColumn(name, F.when(F.col("_lrn") == 1, F.col(f"_pe_{c}")).otherwise(F.col(f"_lp_{c}")))
+    outputs = set(sums) | set(scan.floored) | set(scan.lasts) | set(scan.maxes) | set(scan.previous)
     return out.drop(*[c for c in out.columns if c not in before_cols and c not in outputs])

@@ -356,3 +356,39 @@ def analytics_records(events: DataFrame) -> DataFrame:
 
 def analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics_records(Tables(spark, tables_dir).match_events)
+
+
+# ---------------------------------------------------------------- possession chains
+def chains(events: DataFrame) -> DataFrame:
+    """Runs of consecutive same-side events per match (a change of side ends a
+    run), in match order over first copies: a steadier possession proxy than
+    the share of sided events. One row per chain with its side, length, first
+    event and time span."""
+    ev, v = J.with_parsed(first_copy(events), "data")
+    sided = ev.withColumn("side", J.side(v)).drop("_payload").filter(F.col("side").isNotNull())
+    prev = prefix_scan(sided, ["match_id"], match_order(), match_chunk(), Scan(previous={"_prev_side": F.col("side")}))
+    starts = prev.withColumn("_start", (F.col("_prev_side").isNull() | (F.col("_prev_side") != F.col("side"))).cast("long"))
+    numbered = prefix_scan(starts, ["match_id"], match_order(), match_chunk(), Scan(sums={"chain_no": F.col("_start")}))
+    return (numbered.groupBy("match_id", "chain_no")
+            .agg(F.first("side").alias("side"), F.count(F.lit(1)).alias("events"),
+                 F.max_by("event_id", F.col("_start")).alias("first_event_id"),
+                 F.min("occurred_at").alias("started_at"), F.max("occurred_at").alias("ended_at"))
+            .withColumn("duration_s", (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6))
+            .select("match_id", "chain_no", "side", "events", "first_event_id", "started_at", "ended_at", "duration_s"))
+
+
+def possession_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chains(Tables(spark, tables_dir).match_events)
+
+
+POSSESSION_CHAINS_SQL = f"""
+WITH e AS (SELECT event_id, match_id, occurred_at, sequence_number, {Q.side()} AS side FROM {Q.first_copy()}),
+s AS (SELECT *, lag(side) OVER (PARTITION BY match_id ORDER BY {Q.MATCH_ORDER}) AS prev FROM e WHERE side IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> side THEN 1 ELSE 0 END)
+        OVER (PARTITION BY match_id ORDER BY {Q.MATCH_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS chain_no,
+        row_number() OVER (PARTITION BY match_id ORDER BY {Q.MATCH_ORDER}) AS rn FROM s)
+SELECT match_id, chain_no, any_value(side) AS side, count(*) AS events, arg_min(event_id, rn) AS first_event_id,
+  min(occurred_at) AS started_at, max(occurred_at) AS ended_at,
+  (epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 1e6 AS duration_s
+FROM n GROUP BY match_id, chain_no
+"""

@@ -32,8 +32,9 @@ def _window_version(df):
            .withColumn("score", F.col("_s") - F.least(F.lit(0), F.col("_m")))
            .withColumn("last_tag", F.last("tag", ignorenulls=True).over(w))
            .withColumn("top", F.max("v").over(w))
+           .withColumn("prev_tag", F.lag("tag", 1).over(Window.partitionBy("k").orderBy(F.col("seq").asc_nulls_last(), "t")))
            .withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(F.col("seq").asc_nulls_last(), "t"))))
-    return out.select("k", "t", "total", "score", "last_tag", "top", "pos")
+    return out.select("k", "t", "total", "score", "last_tag", "top", "pos", "prev_tag")
 
 
 @pytest.mark.parametrize("chunk", [1, 7, 1 << 16])
@@ -43,8 +44,8 @@ def test_scan_equals_window(rows, monkeypatch, chunk):
     chunk_col = running.match_order_chunk(F.col("seq"), F.timestamp_seconds(F.col("t")))
     got = prefix_scan(rows, ["k"], [F.col("seq").asc_nulls_last(), F.col("t")], chunk_col,
                       Scan(sums={"total": F.col("d")}, floored={"score": F.col("d")}, lasts={"last_tag": F.col("tag")},
-                           maxes={"top": F.col("v")}, row_number="pos"))
-    got = got.select("k", "t", "total", "score", "last_tag", "top", "pos").toPandas().sort_values(["k", "t"]).reset_index(drop=True)
+                           maxes={"top": F.col("v")}, previous={"prev_tag": F.col("tag")}, row_number="pos"))
+    got = got.select("k", "t", "total", "score", "last_tag", "top", "pos", "prev_tag").toPandas().sort_values(["k", "t"]).reset_index(drop=True)
     want = _window_version(rows).toPandas().sort_values(["k", "t"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
 
