@@ -82,23 +82,85 @@ def deliveries(events: DataFrame, spans: DataFrame) -> DataFrame:
                     .alias("message"))
 
 
-def missed_on_reconnect(log: DataFrame, events: DataFrame) -> DataFrame:
-    """Per reconnect (a connect carrying the last sequence the client saw), the
-    events of its match published by then with a higher sequence number.
+def _reconnects(log: DataFrame) -> DataFrame:
+    return (log.dropDuplicates()
+            .filter((F.col("action") == "connect") & F.col("last_sequence").isNotNull() & F.col("match_id").isNotNull())
+            .select("client_id", "match_id", "at", "last_sequence").distinct())
 
-    An equi-join on match followed by the two range conditions; the join is
-    sized by reconnects times events of the same match.
-    """
-    rc = (log.dropDuplicates()
-          .filter((F.col("action") == "connect") & F.col("last_sequence").isNotNull() & F.col("match_id").isNotNull())
-          .select("client_id", "match_id", "at", "last_sequence"))
-    ev = events.filter(F.col("sequence_number").isNotNull() & F.col("published_at").isNotNull()) \
-        .select("match_id", "event_id", "sequence_number", "published_at").dropDuplicates(["event_id"])
+
+def _replayable(events: DataFrame) -> DataFrame:
+    return (events.filter(F.col("sequence_number").isNotNull() & F.col("published_at").isNotNull())
+            .dropDuplicates(["event_id"]).select("match_id", "event_id", "sequence_number", "published_at"))
+
+
+RC_KEY = ["client_id", "match_id", "at", "last_sequence"]
+SEQ_CHUNK = 1 << 16
+
+
+def _missed_exact(rc: DataFrame, ev: DataFrame) -> DataFrame:
     cand = rc.join(ev, "match_id").filter(
         (F.col("sequence_number") > F.col("last_sequence")) & (F.col("published_at") <= F.col("at")))
-    agg = cand.groupBy("client_id", "match_id", "at", "last_sequence").agg(F.count(F.lit(1)).alias("missed"),
-                                              F.min("sequence_number").alias("first_seq"),
-                                              F.max("sequence_number").alias("last_seq"))
-    return (rc.join(agg, ["client_id", "match_id", "at", "last_sequence"], "left")
+    return cand.groupBy(*RC_KEY).agg(F.count(F.lit(1)).alias("missed"), F.min("sequence_number").alias("first_seq"),
+                                     F.max("sequence_number").alias("last_seq"))
+
+
+def missed_on_reconnect(log: DataFrame, events: DataFrame) -> DataFrame:
+    """Per reconnect (a connect carrying the last sequence L the client saw, at
+    time T), the events of its match with sequence above L published by T.
+
+    Counting pairs (sequence > L, published <= T) is two-dimensional, so it is
+    split into one-dimensional running scans over events and reconnects merged
+    per match (chunked, so no task holds a whole match):
+
+    - in publish order: events published by T, and the largest sequence among them;
+    - in sequence order: events with sequence <= L, and their latest publish time;
+    - in descending sequence order: the first event after L and its publish time.
+
+    When every event up to L was published by T, missed = published-by-T minus
+    up-to-L, the last missed sequence is the largest published by T, and the
+    first is the next sequence after L if published by T. Reconnects where the
+    data break those conditions are answered by the exact join, which then
+    touches only them.
+    """
+    rc = _reconnects(log)
+    ev = _replayable(events)
+    none_s = F.lit(None).cast("string")
+    ev_rows = ev.select("match_id", F.lit(0).alias("_k"), F.col("sequence_number").alias("_seq"),
+                        F.col("published_at").alias("_t"), F.lit(1).alias("_one"), none_s.alias("client_id"),
+                        F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("int").alias("last_sequence"))
+    rc_rows = rc.select("match_id", F.lit(1).alias("_k"), F.col("last_sequence").alias("_seq"),
+                        F.col("at").alias("_t"), F.lit(0).alias("_one"), "client_id", "at", "last_sequence")
+    both = ev_rows.unionByName(rc_rows)
+    is_ev = F.col("_k") == 0
+
+    by_time = prefix_scan(both, ["match_id"], [F.col("_t"), F.col("_k")], time_order_chunk(F.col("_t")),
+                          Scan(sums={"_n_pub": F.col("_one").cast("long")},
+                               maxes={"_max_seq_pub": F.when(is_ev, F.col("_seq"))}))
+    by_time = by_time.filter(~is_ev).select(*RC_KEY, "_n_pub", "_max_seq_pub")
+
+    seq_chunk = F.floor(F.col("_seq") / F.lit(SEQ_CHUNK))
+    by_seq = prefix_scan(both, ["match_id"], [F.col("_seq"), F.col("_k")], seq_chunk,
+                         Scan(sums={"_n_upto": F.col("_one").cast("long")},
+                              maxes={"_max_pub_upto": F.when(is_ev, F.unix_micros("_t"))}))
+    by_seq = by_seq.filter(~is_ev).select(*RC_KEY, "_n_upto", "_max_pub_upto")
+
+    nxt = prefix_scan(both, ["match_id"], [F.col("_seq").desc(), F.col("_k").desc()], -seq_chunk,
+                      Scan(lasts={"_next": F.when(is_ev, F.struct(F.col("_seq").alias("seq"),
+                                                                   F.unix_micros("_t").alias("pub")))}))
+    nxt = nxt.filter(~is_ev).select(*RC_KEY, "_next")
+
+    j = rc.join(by_time, RC_KEY).join(by_seq, RC_KEY).join(nxt, RC_KEY)
+    t_us = F.unix_micros("at")
+    upto_published = F.col("_max_pub_upto").isNull() | (F.col("_max_pub_upto") <= t_us)
+    missed = F.col("_n_pub") - F.col("_n_upto")
+    next_ok = F.col("_next").isNotNull() & (F.col("_next.pub") <= t_us)
+    fast = upto_published & ((missed == 0) | next_ok)
+    quick = j.filter(fast).select(
+        *RC_KEY, missed.alias("missed"),
+        F.when(missed > 0, F.col("_next.seq")).cast("int").alias("first_seq"),
+        F.when(missed > 0, F.col("_max_seq_pub")).cast("int").alias("last_seq"))
+    rest = j.filter(~fast).select(*RC_KEY)
+    exact = rest.join(_missed_exact(rest, ev), RC_KEY, "left")
+    return (quick.unionByName(exact.select(*RC_KEY, "missed", "first_seq", "last_seq"))
             .select("client_id", "match_id", "at", "last_sequence", F.coalesce(F.col("missed"), F.lit(0)).alias("missed"),
                     "first_seq", "last_seq"))

@@ -12,6 +12,7 @@ from pitchside.operators.events import first_copy, running_match_state
 from pitchside.operators.notify import batch_summary, device_requests
 from pitchside.operators.outbox import pending_entries
 from pitchside.operators.signals import idempotency_key, resolved_event_type, with_incident_key
+from pitchside.operators.sockets import missed_on_reconnect
 from pitchside.operators.validate import dead_letter_reason
 from pitchside.operators.windows import window_start
 from pitchside.plans.monitoring import approx_quantiles
@@ -140,3 +141,18 @@ def test_approx_quantiles_within_rank_error(spark, small_dir):
             lo, hi = np.searchsorted(arr, val, "left") + 1, np.searchsorted(arr, val, "right")
             tol = max(1, 0.01 * n)
             assert lo - tol <= q * n <= hi + tol
+
+
+def test_replay_with_out_of_order_publication(spark):
+    pub = {1: 10, 2: 20, 3: 95, 4: 30, 5: 40, 6: 200}  # event 3 published late; 6 after every reconnect
+    rows = [_event(i, "CORNER_KICK", {}, seq=i, t=0) for i in pub]
+    ev = spark.createDataFrame(rows, MATCH_EVENT).withColumn(
+        "published_at", F.timestamp_seconds(F.lit(int(T0.timestamp())) + F.element_at(
+            F.create_map(*[F.lit(x) for kv in pub.items() for x in kv]), F.col("sequence_number"))))
+    reconnects = [("c1", 1, 50), ("c2", 3, 50), ("c3", 2, 100), ("c4", 6, 300), ("c5", 0, 5)]
+    log = spark.createDataFrame([(c, "M1", "connect", T0 + dt.timedelta(seconds=at), last) for c, last, at in reconnects],
+                                "client_id string, match_id string, action string, at timestamp, last_sequence int")
+    got = {r.client_id: (r.missed, r.first_seq, r.last_seq) for r in missed_on_reconnect(log, ev).collect()}
+    for c, last, at in reconnects:
+        hit = [s for s, p in pub.items() if s > last and p <= at]
+        assert got[c] == (len(hit), min(hit) if hit else None, max(hit) if hit else None), c
