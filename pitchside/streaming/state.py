@@ -191,11 +191,16 @@ def minute_stats_stream(events: DataFrame, watermark: str = "5 seconds") -> Data
 
 
 # ---------------------------------------------------------------- odds triggers
+REDELIVERY_HORIZON = "1 hour"
+
+
 def odds_stream(events: DataFrame) -> DataFrame:
-    """Betting triggers from a stream: stateless apart from dropping repeated
-    deliveries of an event (kept while the 1 s odds watermark allows)."""
+    """Betting triggers from a stream. Stateless apart from dropping repeated
+    deliveries of an event: copies carry the same arrival time, so they are
+    matched behind a watermark on ``received_at``, which keeps the state
+    bounded without dropping events that occurred late but arrive in order."""
     from pitchside.plans.odds import _rule, markets
-    e = (events.withWatermark("occurred_at", f"{R.WATERMARK_MS['odds']} milliseconds")
+    e = (events.withWatermark("received_at", REDELIVERY_HORIZON)
          .dropDuplicatesWithinWatermark(["match_id", "event_id"])
          .filter(F.col("event_type").isin(*R.ODDS_RULES)))
     et = F.col("event_type")
