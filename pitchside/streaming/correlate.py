@@ -54,7 +54,10 @@ def correlate_stream(signals: DataFrame, watermark: str = "0 seconds") -> DataFr
     """Member rows of emitted signal groups (as ``correlation_members``) from a
     signal stream. Timers run on the ``arrived_at`` watermark, so slow feeds are
     not cut off by event-time lag."""
-    keyed = with_incident_key(signals.withWatermark("arrived_at", watermark))
+    # Repeated deliveries of a signal are identical rows with one arrival time,
+    # so they are dropped behind the same arrival watermark the timers use.
+    keyed = with_incident_key(signals.withWatermark("arrived_at", watermark)
+                              .dropDuplicatesWithinWatermark(["signal_id"]))
     rows = keyed.select("match_id", "category", "minute", "signal_id", "source", "confidence", "arrived_at",
                         F.unix_micros("ts").alias("ts_us"), F.unix_micros("arrived_at").alias("arr_us"),
                         F.floor(F.unix_micros("arrived_at") / F.lit(TICK_US)).cast("long").alias("tick"))
