@@ -255,6 +255,12 @@ def newest_versions(versions: DataFrame, key: str = "match_id", version: str = "
             .select(key, *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
+def merge_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Keep the summary table current: rows of a new batch replace the stored
+    row of the same match when they are newer (later ``last_updated``)."""
+    return newest_versions(stored.unionByName(new))
+
+
 def latest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return newest_versions(summary_versions(Tables(spark, tables_dir).match_events))
 

@@ -156,3 +156,12 @@ def test_replay_with_out_of_order_publication(spark):
     for c, last, at in reconnects:
         hit = [s for s, p in pub.items() if s > last and p <= at]
         assert got[c] == (len(hit), min(hit) if hit else None, max(hit) if hit else None), c
+
+
+def test_newer_summary_replaces_older(spark):
+    from pitchside.plans.analytics import merge_summaries
+    old = spark.createDataFrame([("m1", 5, T0), ("m2", 3, T0)], "match_id string, total_events long, last_updated timestamp")
+    new = spark.createDataFrame([("m1", 7, T0 + dt.timedelta(minutes=5)), ("m2", 9, T0 - dt.timedelta(minutes=5))],
+                                "match_id string, total_events long, last_updated timestamp")
+    got = {r.match_id: r.total_events for r in merge_summaries(old, new).collect()}
+    assert got == {"m1": 7, "m2": 3}
