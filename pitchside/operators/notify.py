@@ -186,7 +186,8 @@ def _fill(template: str, variables: dict) -> Column:
     return F.concat(*[F.lit(t) if kind == "text" else variables[t].cast("string") for kind, t in _parts(template)])
 
 
-def _needed(event_type: str) -> set:
+def needed_variables(event_type: str) -> set:
+    """Template variables a type's messages use, over all languages."""
     names = set()
     for title, body in TEMPLATES[event_type].values():
         names |= {t for kind, t in _parts(title) + _parts(body) if kind == "var"}
@@ -211,7 +212,7 @@ def render(events: DataFrame, variables: dict) -> DataFrame:
     body = F.col("data")
     for etype in TEMPLATES:
         need = F.lit(True)
-        for name in sorted(_needed(etype)):
+        for name in sorted(needed_variables(etype)):
             need = need & variables[name].isNotNull()
         complete = F.when(et == etype, need).otherwise(complete)
         for lang, (t, b) in TEMPLATES[etype].items():

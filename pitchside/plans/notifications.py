@@ -10,7 +10,8 @@ from pitchside.functions import json as J
 from pitchside.functions import rules as R
 from pitchside.functions import sqlref as Q
 from pitchside.operators.events import first_copy, running_match_state
-from pitchside.operators.notify import audience_counts, batch_summary, device_requests, notifiable, render, route
+from pitchside.operators.notify import (TEMPLATES, audience_counts, batch_summary, device_requests, needed_variables,
+                                        notifiable, render, route)
 from pitchside.sources.tables import Tables
 
 _NOTIFIABLE_SQL = ", ".join(f"'{t}'" for t in R.NOTIFIABLE_TYPES)
@@ -187,3 +188,25 @@ def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("event_id", "platform", "recipients", "tokens", "requests", "rendered", "sent", "failed",
                     "retried"))
 
+
+
+def template_gaps(events: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rendered messages that went to the dead-letter table for a missing template
+    variable, per event type and requested language, with the variables that
+    were missing."""
+    ev, variables = template_variables(events, matches)
+    out = render(ev.dropDuplicates(["event_id"]), variables).filter(~F.col("complete"))
+    missing = F.lit(None).cast("array<string>")
+    for etype in TEMPLATES:
+        names = sorted(needed_variables(etype))
+        arr = F.filter(F.array(*[F.when(variables[n].isNull(), F.lit(n)) for n in names]), lambda x: x.isNotNull())
+        missing = F.when(F.col("event_type") == etype, arr).otherwise(missing)
+    return (out.withColumn("_missing", missing)
+            .groupBy("event_type", "language")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_missing")))), ",").alias("missing")))
+
+
+def notification_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return template_gaps(t.match_events, t.matches)

@@ -4,7 +4,7 @@ decided by the variables each template needs."""
 
 import json
 
-from pitchside.plans.notifications import render_notifications
+from pitchside.plans.notifications import notification_dead_letters, render_notifications
 from pitchside.sources.tables import Tables
 
 NOTIFIABLE = {"GOAL_SCORED", "RED_CARD", "PENALTY_AWARDED", "GOAL_DISALLOWED", "VAR_DECISION", "FULL_TIME", "HALF_TIME"}
@@ -54,3 +54,13 @@ def test_rendering_rules(spark, odd_dir):
             continue
         assert r.complete == _complete(e.event_type, e.data, e.match_id in known), (r.event_id, e.data)
         assert (r.title is not None and r.body is not None) == r.complete
+
+
+def test_dead_letter_counts_match_incomplete_messages(spark, odd_dir):
+    rendered = render_notifications(spark, odd_dir).toPandas()
+    ev = Tables(spark, odd_dir).match_events.toPandas().drop_duplicates("event_id").set_index("event_id")
+    rendered["event_type"] = ev.loc[rendered.event_id, "event_type"].values
+    want = rendered[~rendered.complete].groupby(["event_type", "language"]).size().to_dict()
+    got = {(r.event_type, r.language): r.messages for r in notification_dead_letters(spark, odd_dir).collect()}
+    assert got == want
+    assert all(r.missing for r in notification_dead_letters(spark, odd_dir).collect())
