@@ -31,6 +31,18 @@ def with_parsed(df, text: str, name: str = "_payload"):
     return df.withColumn(name, parse(text)), F.col(name)
 
 
+def extract(df, text: str, fields: dict):
+    """Add typed payload fields ``{name: builder(v)}`` read from one parse of ``text``.
+
+    The fields come out of a one-element generator, so a later filter on them
+    stays above it: the optimizer cannot push the filter down and inline the
+    parse into every path read.
+    """
+    parsed, v = with_parsed(df, text, "_extract_payload")
+    row = F.struct(*[build(v).alias(name) for name, build in fields.items()])
+    return parsed.select(*df.columns, F.explode(F.array(row)).alias("_fields")).select(*df.columns, "_fields.*")
+
+
 def _at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 

@@ -92,7 +92,7 @@ GROUP BY s.match_id, m.competition_id
 # ---------------------------------------------------------------- timeline
 def timeline_counts(events: DataFrame) -> DataFrame:
     """Event counts per match, integer match minute and event type."""
-    ev = distinct_events(events).withColumn("minute", J.integer(J.parse("data"), "$.match_minute"))
+    ev = J.extract(distinct_events(events), "data", {"minute": lambda v: J.integer(v, "$.match_minute")})
     return (ev.filter(F.col("minute").isNotNull())
             .groupBy("match_id", "minute", "event_type").agg(F.count(F.lit(1)).alias("event_count")))
 
@@ -176,9 +176,8 @@ def pitch_cells(events: DataFrame, cells: int = 10) -> DataFrame:
     """Heat map of every located event and shot map of goals and missed penalties,
     on a ``cells`` x ``cells`` grid over pitch coordinates 0-100 (100 falls in the
     last cell)."""
-    v = J.parse("data")
-    ev = (distinct_events(events).withColumn("_x", J.number(v, "$.coordinates.x"))
-          .withColumn("_y", J.number(v, "$.coordinates.y")))
+    ev = J.extract(distinct_events(events), "data", {"_x": lambda v: J.number(v, "$.coordinates.x"),
+                                                      "_y": lambda v: J.number(v, "$.coordinates.y")})
     ev = ev.filter(F.col("_x").between(0, 100) & F.col("_y").between(0, 100))
     width = 100.0 / cells
     ev = (ev.withColumn("cell_x", F.least(F.floor(F.col("_x") / width), F.lit(cells - 1)).cast("int"))
@@ -209,9 +208,8 @@ WHERE event_type IN ('GOAL_SCORED', 'PENALTY_MISSED') GROUP BY ALL
 def running_xg(events: DataFrame) -> DataFrame:
     """Running expected-goals total per match and side at each goal and missed
     penalty, in match order (a disallowed goal keeps its xG)."""
-    v = J.parse("data")
-    ev = (first_copy(events).withColumn("side", J.side(v))
-          .withColumn("xg", F.coalesce(J.number(v, "$.expected_goals"), F.lit(0.0))))
+    ev = J.extract(first_copy(events), "data", {
+        "side": J.side, "xg": lambda v: F.coalesce(J.number(v, "$.expected_goals"), F.lit(0.0))})
     shots = ev.filter(F.col("event_type").isin(*SHOT_TYPES) & F.col("side").isNotNull())
     out = prefix_scan(shots, ["match_id", "side"], match_order(), match_chunk(),
                       Scan(sums={"_cum": F.col("xg").cast(XG_DECIMAL)}))
