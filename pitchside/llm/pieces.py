@@ -26,7 +26,7 @@ from pitchside.llm.corpus import table
 MODEL_FILE = "piece_bpe_32k.model"
 LONGEST_UNIT = 64
 SLOT_BITS = 21
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 # Weight of a piece: 1 / (rank + 1), a factor for each piece used, to the power SHARPNESS.
 # A constant per byte keeps products in range and cancels out between paths.
 PIECE_COST, BYTE_COST, SHARPNESS, PER_BYTE = 2.0, 14.0, 1.0, 8.0
@@ -122,33 +122,34 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
     source = place - base[unit] + starts[first][unit]
     room = length[unit] - (place - base[unit])
 
-    # Arcs by length and end: the piece, and its weight.
-    longest = min(vocabulary.longest, int(length.max()))
-    arc_piece = np.zeros((longest, len(place)), np.int32)
-    arc_weight = np.zeros((longest, len(place)))
+    # Arcs by end and length: the piece, and its weight.
+    pieces, weights = [], []
     live = np.flatnonzero(room > 0)
-    for n in range(1, longest + 1):
-        live = live[room[live] >= n]
+    while len(live):
+        n = len(pieces) + 1
         found = vocabulary.find(span_hash(sums, source[live], source[live] + n))
         whole = found >= 0
-        arc_piece[n - 1, live[whole] + n] = found[whole]
-        arc_weight[n - 1, live[whole] + n] = vocabulary.weights[found[whole]]
-        live = live[found > -2]
-        if not len(live):
-            longest = n
-            break
+        pieces.append(np.zeros(len(place), np.int32))
+        pieces[-1][live[whole] + n] = found[whole]
+        weights.append(np.zeros(len(place)))
+        weights[-1][live[whole] + n] = vocabulary.weights[found[whole]]
+        live = live[(found > -2) & (room[live] > n)]
+    longest = len(pieces)
 
     # Forward: the summed weight of all paths to each place, one place of all units at a time.
+    chance = np.stack(weights, axis=1)
     total = np.zeros(len(place))
     total[base] = 1
     for p in range(1, int(length[0]) + 1):
         at = base[:np.searchsorted(-length, -p, "right")] + p
-        for n in range(1, min(p, longest) + 1):
-            arc_weight[n - 1, at] *= total[at - n]
-            total[at] += arc_weight[n - 1, at]
-    chance = np.cumsum(arc_weight[:longest], axis=0)
+        reach = min(p, longest)
+        paths = np.cumsum(chance[at, :reach] * total[at[:, None] - np.arange(1, reach + 1)], axis=1)
+        chance[at, :reach] = paths
+        chance[at, reach:] = paths[:, -1:]
+        total[at] = paths[:, -1]
 
     # Backward: every unit of the texts draws its last piece, then the one before, ...
+    arc_piece = np.stack(pieces, axis=1)
     row = np.searchsorted(bounds, starts, "right") - 1
     at, end, seed, begin = base[which] + length[which], ends.copy(), seeds[row], starts
     offset = bounds[row]
@@ -156,8 +157,8 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
     while len(at):
         draw = mix(seed + (end - offset).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
         reach = draw / float(1 << 53) * total[at]
-        n = np.minimum((chance[:, at] <= reach).sum(axis=0), longest - 1)
-        result[end - 1] = arc_piece[n, at]
+        n = np.minimum((chance[at] <= reach[:, None]).sum(axis=1), longest - 1)
+        result[end - 1] = arc_piece[at, n]
         at, end = at - n - 1, end - n - 1
         more = end > begin
         at, end, seed, begin, offset = at[more], end[more], seed[more], begin[more], offset[more]

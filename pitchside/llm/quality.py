@@ -138,26 +138,36 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> Ver
     return Verdicts(float(share), on_good, on_bad)
 
 
-def judge(df: DataFrame, text: str = "text") -> tuple[DataFrame, Verdicts]:
-    """The input with its text's statistics, ``base_failed``, ``quality`` (posterior
-    probability of a good document) and ``kept``; and what the rules turned out to be worth.
+def _failed() -> Column:
+    return (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+
+
+def learn_verdicts(measured: DataFrame) -> Verdicts:
+    """What the rules are worth on documents with ``text_statistics``. Documents that fail
+    the base test take no part."""
+    counted = measured.filter(~_failed()).groupBy(*[v.alias(k) for k, v in votes().items()]).count().collect()
+    return estimate(np.array([r[:-1] for r in counted]).reshape(len(counted), len(RULES)),
+                    np.array([r[-1] for r in counted], float))
+
+
+def with_verdict(measured: DataFrame, verdicts: Verdicts) -> DataFrame:
+    """Add ``base_failed``, ``quality`` (posterior probability of a good document) and ``kept``.
 
     Fewer than 50 words, or more than half of them repeated, fail at once: that holds for
-    null and empty texts. Failed documents take no part in the estimate. The text itself is
-    left out of the result, which is small and materialised.
+    null and empty texts.
     """
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measured = materialise(text_statistics(df, text).drop(text).withColumn("base_failed", failed))
-    counted = (measured.filter(~F.col("base_failed")).groupBy(*[v.alias(k) for k, v in votes().items()])
-               .count().collect())
-    verdicts = estimate(np.array([r[:-1] for r in counted]).reshape(len(counted), len(RULES)),
-                        np.array([r[-1] for r in counted], float))
-    judged = measured.withColumn("quality", verdicts.probability())
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= KEEP_FROM)), verdicts
+    return (measured.withColumn("base_failed", _failed()).withColumn("quality", verdicts.probability())
+            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= KEEP_FROM)))
+
+
+def judge(df: DataFrame, text: str = "text") -> DataFrame:
+    """The input without its text, but with the text's statistics and verdict. Materialised
+    before the verdict, so every text is measured once."""
+    measured = materialise(text_statistics(df, text).drop(text))
+    return with_verdict(measured, learn_verdicts(measured))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics, base test, posterior quality and verdict of every document."""
-    judged, _ = judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "quality")
+    return judge(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
