@@ -69,8 +69,8 @@ def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
                      *[value.cast("long").alias(name) for name, value in added.items()])
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
+def _share(part: str, whole: str) -> str:
+    return f"{part} / greatest({whole}, 1)"
 
 
 # Rule: measure, the limit from which it votes "bad", the limit up to which it votes
@@ -82,14 +82,14 @@ RULES = {
     "repetition": (_share("n_repeat_words", "n_words"), 0.3, 0.1),
     "repeated_lines": (_share("n_dup_lines", "n_lines"), 0.3, 0.1),
     "long_words": (_share("word_chars", "n_words"), 12.0, 8.5),
-    "tiny_words": (-_share("word_chars", "n_words"), -2.0, -3.0),
-    "function_words": (-_share("n_short_words", "n_words"), -0.08, -0.2),
+    "tiny_words": ("-" + _share("word_chars", "n_words"), -2.0, -3.0),
+    "function_words": ("-" + _share("n_short_words", "n_words"), -0.08, -0.2),
 }
 
 
 def votes() -> dict[str, Column]:
     """1 for a good document, -1 for a bad one, 0 to abstain."""
-    return {name: F.when(value >= bad, -1).when(value <= good, 1).otherwise(0)
+    return {name: F.when(F.expr(value) >= bad, -1).when(F.expr(value) <= good, 1).otherwise(0)
             for name, (value, bad, good) in RULES.items()}
 
 

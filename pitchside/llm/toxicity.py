@@ -100,7 +100,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS)
     share = min(1.0, sample / max(known.count(), 1))
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    fitted = rows.repartition(1).mapInArrow(_fit_partition, "weights binary").collect()
+    # In one order whatever the partitions were, so that a rerun learns the same weights.
+    fitted = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic").mapInArrow(_fit_partition, "weights binary").collect()
     return np.frombuffer(fitted[0][0], np.float32) if fitted else np.zeros((1 << HASH_BITS) + 1, np.float32)
 
 
