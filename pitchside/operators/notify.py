@@ -134,34 +134,27 @@ def route(events: DataFrame, matches: DataFrame, users: DataFrame,
 
 
 # ---------------------------------------------------------------- message text
-# Message templates per language: (title, body) as lists of literal text and
-# {variable} names. Wording is this library's own.
+# Message templates per language: (title, body). The title carries the score line or
+# the club, so that a locked phone shows what matters; the body has the details.
+_SCORE = "{home_team} {home_score} : {away_score} {away_team}"
 TEMPLATES = {
     "GOAL_SCORED": {
-        "en": ("Goal for {team_name}!", "{scorer_name} scores ({minute}'). {home_team} {home_score}-{away_score} {away_team}"),
-        "fr": ("But pour {team_name} !", "{scorer_name} marque ({minute}e). {home_team} {home_score}-{away_score} {away_team}"),
-        "ar": ("هدف لفريق {team_name}!", "{scorer_name} يسجل ({minute}'). {home_team} {home_score}-{away_score} {away_team}"),
+        "en": (_SCORE, "Minute {minute}: {scorer_name} finds the net, and {team_name} fans can cheer."),
+        "fr": (_SCORE, "Minute {minute} : {scorer_name} trouve le chemin des filets, {team_name} peut exulter."),
+        "ar": (_SCORE, "الدقيقة {minute}: {scorer_name} يهز الشباك وجماهير {team_name} تحتفل."),
     },
     "RED_CARD": {
-        "en": ("Red card", "{player_name} ({team_name}) is sent off ({minute}')."),
-        "fr": ("Carton rouge", "{player_name} ({team_name}) est expulsé ({minute}e)."),
-        "ar": ("بطاقة حمراء", "طرد {player_name} ({team_name}) في الدقيقة {minute}."),
+        "en": ("{team_name} down a player", "{player_name} saw red in minute {minute}."),
+        "fr": ("{team_name} en infériorité", "{player_name} a vu rouge à la minute {minute}."),
+        "ar": ("{team_name} بنقص لاعب", "غادر {player_name} الملعب بعد بطاقة حمراء، الدقيقة {minute}."),
     },
     "PENALTY_AWARDED": {
-        "en": ("Penalty!", "Penalty to {team_name} ({minute}')."),
-        "fr": ("Penalty !", "Penalty pour {team_name} ({minute}e)."),
-        "ar": ("ركلة جزاء!", "ركلة جزاء لفريق {team_name} في الدقيقة {minute}."),
-    },
-    "FULL_TIME": {
-        "en": ("Full time", "{home_team} {home_score}-{away_score} {away_team}"),
-        "fr": ("Fin du match", "{home_team} {home_score}-{away_score} {away_team}"),
-        "ar": ("نهاية المباراة", "{home_team} {home_score}-{away_score} {away_team}"),
-    },
-    "HALF_TIME": {
-        "en": ("Half time", "{home_team} {home_score}-{away_score} {away_team}"),
-        "fr": ("Mi-temps", "{home_team} {home_score}-{away_score} {away_team}"),
-        "ar": ("نهاية الشوط الأول", "{home_team} {home_score}-{away_score} {away_team}"),
+        "en": ("Spot kick coming up", "The referee points to the spot in minute {minute}: {team_name} to shoot."),
+        "fr": ("Tir au but imminent", "L'arbitre montre le point à la minute {minute} : {team_name} va tirer."),
+        "ar": ("تسديدة من نقطة الجزاء", "الحكم يشير إلى النقطة في الدقيقة {minute} و{team_name} يستعد للتسديد."),
     },
+    "FULL_TIME": {"en": ("Full time", _SCORE), "fr": ("Score final", _SCORE), "ar": ("النتيجة النهائية", _SCORE)},
+    "HALF_TIME": {"en": ("Half time", _SCORE), "fr": ("Mi-temps", _SCORE), "ar": ("استراحة", _SCORE)},
 }
 REQUESTED_LANGUAGES = ("fr", "en", "ar", "de")
 

@@ -46,7 +46,7 @@ def match_states(events: DataFrame) -> DataFrame:
                                  (F.col("_f.period") == "POST_MATCH").alias("finished")), "match_id")
             .withColumn("score_diff", (F.col("home_score") - F.col("away_score")).cast("double"))
             .withColumn("red_diff", (F.col("red_home") - F.col("red_away")).cast("double"))
-            .withColumn("minute_frac", F.least(F.col("match_minute"), F.lit(95)) / F.lit(95.0))
+            .withColumn("minute_frac", F.col("match_minute") / F.lit(95.0))
             .withColumn("diff_x_time", F.col("score_diff") * F.col("minute_frac")))
 
 
@@ -86,9 +86,9 @@ def shots(events: DataFrame) -> DataFrame:
                                               F.when(F.col("event_type") == "PENALTY_MISSED", "PENALTY"),
                                               F.lit("UNKNOWN")))
           .withColumn("provider_xg", J.number(v, "$.expected_goals")))
-    ev = ev.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    dx = F.least(F.col("x"), F.lit(100.0) - F.col("x"))
-    dy = F.abs(F.col("y") - F.lit(50.0))
+    # A shot without coordinates is scored as one from a usual place.
+    dx = F.coalesce(F.least(F.col("x"), F.lit(100.0) - F.col("x")), F.lit(12.0))
+    dy = F.coalesce(F.abs(F.col("y") - F.lit(50.0)), F.lit(8.0))
     return (ev.withColumn("distance", F.sqrt(dx * dx + dy * dy))
             .withColumn("angle", F.atan2(dy, dx + F.lit(1e-6))))
 

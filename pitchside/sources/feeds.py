@@ -7,34 +7,25 @@ stream; a missing or empty feed contributes nothing instead of failing.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions import rules as R
 from pitchside.sources.schemas import FEED_SIGNAL
-
-
-def _has_files(path: str) -> bool:
-    if not os.path.isdir(path):
-        return False
-    for _, _, files in os.walk(path):
-        if any(f.endswith(".parquet") for f in files):
-            return True
-    return False
+from pitchside.sources.tables import stored_table
 
 
 def read_feeds(spark: SparkSession, feed_dirs: dict[str, str], stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Union of the signal feeds in ``feed_dirs`` (source name -> folder).
 
-    Local folders without files are skipped; other URIs are read as given.
+    Folders that are missing or hold no files are skipped, wherever they are.
     Returns an empty frame of the signal schema when no feed has data.
     """
     frames = []
     for source, path in feed_dirs.items():
-        if "://" not in path and not _has_files(path):
+        if stored_table(spark, path) is None:
             continue
         if stream:
             r = spark.readStream.schema(FEED_SIGNAL).format("parquet")

@@ -46,7 +46,8 @@ def _fn(key, batches, state):
             age_tick = (s["first_ts"] + R.GROUP_WINDOW_MS * 1000) // TICK_US
             # A ready group waits only for the rest of its tick; otherwise until it is old enough.
             deadline = (s["last_tick"] if ready else max(age_tick, s["last_tick"])) + 1
-            state.setTimeoutTimestamp(int(deadline * TICK_US // 1000))
+            # A feed may lag behind the others; an overdue group goes out with the next batch.
+            state.setTimeoutTimestamp(max(int(deadline * TICK_US // 1000), state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in OUT.split(", ")])
 
 

@@ -191,18 +191,14 @@ def minute_stats_stream(events: DataFrame, watermark: str = "5 seconds") -> Data
 
 
 # ---------------------------------------------------------------- odds triggers
-REDELIVERY_HORIZON = "1 hour"
-
-
 def odds_stream(events: DataFrame) -> DataFrame:
-    """Betting triggers from a stream. Stateless apart from dropping repeated
-    deliveries of an event: copies carry the same arrival time, so they are
-    matched behind a watermark on ``received_at``, which keeps the state
-    bounded without dropping events that occurred late but arrive in order."""
+    """Betting triggers from a stream, each event once, in whatever order files arrive.
+
+    The ids of odds-relevant events stay in state for good: a watermark would bound the
+    state but drop events that arrive behind it. Run with the RocksDB state store, which
+    keeps the ids on disk."""
     from pitchside.plans.odds import _rule, markets
-    e = (events.withWatermark("received_at", REDELIVERY_HORIZON)
-         .dropDuplicatesWithinWatermark(["match_id", "event_id"])
-         .filter(F.col("event_type").isin(*R.ODDS_RULES)))
+    e = events.filter(F.col("event_type").isin(*R.ODDS_RULES)).dropDuplicates(["match_id", "event_id"])
     et = F.col("event_type")
     return e.select("event_id", "match_id", "event_type", "occurred_at",
                     _rule(et, lambda r: r[0]).cast("int").alias("priority"),

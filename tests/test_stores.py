@@ -3,6 +3,7 @@ event store's idempotent loads and in-place token cleanup."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans.delivery import apply_token_cleanup, valid_devices
@@ -38,14 +39,17 @@ def test_retention_rewrite_keeps_recent_rows(spark, small_dir, scratch_dir):
     assert kept.count() == expect
 
 
-def test_event_store_rerun_stores_nothing_new(spark, tiny_dir, scratch_dir):
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_event_store_rerun_stores_nothing_new(spark, tiny_dir, scratch_dir, scheme):
     t = Tables(spark, tiny_dir)
-    store, rejects = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "rejects")
+    store, rejects = scheme + os.path.join(scratch_dir, "store"), scheme + os.path.join(scratch_dir, "rejects")
     first = load_event_store(spark, store, rejects, t.match_events, t.matches).count()
     assert first > 0
+    rejected = spark.read.parquet(rejects).count()
     again = load_event_store(spark, store, rejects, t.match_events, t.matches).count()
     assert again == 0
     assert spark.read.parquet(store).count() == first
+    assert spark.read.parquet(rejects).count() == rejected
 
 
 def test_token_cleanup_rerun_changes_nothing(spark, tiny_dir, scratch_dir):
