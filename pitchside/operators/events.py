@@ -15,15 +15,22 @@ def distinct_events(events: DataFrame, key: str = "event_id") -> DataFrame:
     return events.dropDuplicates([key])
 
 
-def first_copy(events: DataFrame, keys=("match_id", "event_id")) -> DataFrame:
-    """Per ``keys``, keep the earliest-received row (ties: smallest published_at,
-    rows without published_at last). A hash aggregate with map-side combine, so
-    heavily redelivered events shrink before the shuffle."""
-    cols = [c for c in events.columns if c not in keys]
+STATE_FIELDS = ("event_type", "occurred_at", "sequence_number", "data")
+
+
+def first_copy(events: DataFrame, fields=STATE_FIELDS, types=None) -> DataFrame:
+    """Per match and event id, keep the earliest-received row (ties: smallest
+    published_at, rows without published_at last), with its ``fields`` only.
+
+    Copies of an event share its type, so a choice of ``types`` filters the scan
+    itself. Copies are combined before the shuffle, which carries no other column.
+    """
+    if types is not None:
+        events = events.filter(F.col("event_type").isin(*types))
     order = F.struct(F.col("received_at"), F.col("published_at").isNull(), F.col("published_at"))
-    return (events.groupBy(*keys)
-            .agg(F.min_by(F.struct(*cols), order).alias("_r"))
-            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    return (events.groupBy("match_id", "event_id")
+            .agg(F.min_by(F.struct(*fields), order).alias("_r"))
+            .select("match_id", "event_id", *[F.col(f"_r.{c}").alias(c) for c in fields]))
 
 
 def match_order() -> list[Column]:

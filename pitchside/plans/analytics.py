@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pitchside.functions import json as J
 from pitchside.functions import sqlref as Q
 from pitchside.functions.quantiles import exact_percentiles
-from pitchside.operators.events import distinct_events, first_copy, match_chunk, match_order, running_match_state
+from pitchside.operators.events import (STATE_FIELDS, distinct_events, first_copy, match_chunk, match_order,
+                                        running_match_state)
 from pitchside.operators.running import Scan, prefix_scan
 from pitchside.operators.windows import share, shift_since_previous, window_start
 from pitchside.sources.tables import Tables
@@ -32,7 +33,7 @@ def _xg_sum(cond, xg):
 def summarise_matches(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Per match: event counts, final score, cards, substitutions, penalties,
     gateway latency (mean and exact p99) and the time of the last update."""
-    ev = first_copy(events)
+    ev = first_copy(events, (*STATE_FIELDS, "received_at"))
     state = running_match_state(ev, Scan(row_number="_pos_in_match"))
     et = F.col("event_type")
     counts = state.groupBy("match_id").agg(
@@ -208,9 +209,9 @@ WHERE event_type IN ('GOAL_SCORED', 'PENALTY_MISSED') GROUP BY ALL
 def running_xg(events: DataFrame) -> DataFrame:
     """Running expected-goals total per match and side at each goal and missed
     penalty, in match order (a disallowed goal keeps its xG)."""
-    ev = J.extract(first_copy(events), "data", {
+    ev = J.extract(first_copy(events, types=SHOT_TYPES), "data", {
         "side": J.side, "xg": lambda v: F.coalesce(J.number(v, "$.expected_goals"), F.lit(0.0))})
-    shots = ev.filter(F.col("event_type").isin(*SHOT_TYPES) & F.col("side").isNotNull())
+    shots = ev.filter(F.col("side").isNotNull())
     out = prefix_scan(shots, ["match_id", "side"], match_order(), match_chunk(),
                       Scan(sums={"_cum": F.col("xg").cast(XG_DECIMAL)}))
     return out.select("event_id", "match_id", "side", "xg", F.col("_cum").cast("double").alias("cumulative_xg"))

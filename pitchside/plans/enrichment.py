@@ -26,9 +26,8 @@ ENRICHED_COLUMNS = ["event_id", "match_id", "event_type", "occurred_at", "sequen
 
 def enrich_events(events: DataFrame, players: DataFrame, teams: DataFrame, matches: DataFrame) -> DataFrame:
     """Raw events to enriched events (one row per event of a match)."""
-    ev = first_copy(events)
-    ev = ev.withColumn("player_id", J.player_id(J.parse("data")))
-    state = running_match_state(ev)
+    ev, v = J.with_parsed(first_copy(events), "data")
+    state = running_match_state(ev.withColumn("player_id", J.player_id(v)).drop("_payload"))
     out = add_team_details(add_player_details(state, players), matches, teams)
     return out.select(*ENRICHED_COLUMNS)
 

@@ -84,7 +84,7 @@ def notification_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notifications ready to render: (user, event) pairs under the per-user,
     per-match cap, with priority and message language."""
     t = Tables(spark, tables_dir)
-    return route(first_copy(t.match_events), t.matches, t.user_preferences)
+    return route(first_copy(notifiable(t.match_events)), t.matches, t.user_preferences)
 
 
 def _notification_sql() -> str:
@@ -163,7 +163,7 @@ def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     (messages with complete text), sent and failed attempts, retried pairs.
     """
     t = Tables(spark, tables_dir)
-    routed = route(first_copy(t.match_events), t.matches, t.user_preferences)
+    routed = route(first_copy(notifiable(t.match_events)), t.matches, t.user_preferences)
     ev, variables = template_variables(t.match_events, t.matches)
     texts = render(ev.dropDuplicates(["event_id"]), variables).select(
         "event_id", F.col("language").alias("_lang"), "complete")

@@ -35,7 +35,16 @@ def test_violation_lists(spark):
     assert got == sorted([
         ("$.event_version", "minimum"), ("$.source.confidence", "maximum"), ("$.source.system", "enum"),
         ("$.data.scorer", "required"), ("$.data.score_after", "required"), ("$.data.match_minute", "type"),
-        ("$.data.team.side", "enum"), ("$.data.coordinates.x", "maximum"), ("$.data.body_part", "enum")])
+        ("$.data.team.side", "enum"), ("$.data.expected_goals", "type"), ("$.data.body_part", "enum")])
+    # Each type has its own rules: a null is fine only where it is allowed, reasons differ by type.
+    assert _violations(spark, _row("GOAL_SCORED", {**goal, "assist": None, "match_period": "PENALTIES"})) == [
+        ("$.data.match_period", "enum")]
+    swap = {"player_in": {}, "player_out": {"jersey_number": "9"}, "team": {}, "match_minute": 60, "reason": "FOUL"}
+    assert _violations(spark, _row("SUBSTITUTION", swap)) == [
+        ("$.data.player_out.jersey_number", "type"), ("$.data.reason", "enum")]
+    assert _violations(spark, _row("VAR_DECISION", {"review_type": "GOAL", "match_minute": 3, "decision": None})) == []
+    assert _violations(spark, _row("CORNER_KICK", {"reason": 5})) == []
+    assert _violations(spark, _row("KICK_OFF", '\n\t{"match_minute": 0}')) == []
     # A whole decimal counts as an integer minute; a cut-short payload is not an object.
     assert _violations(spark, _row("KICK_OFF", '{"match_minute": 37.0}')) == []
     assert ("$.data", "type") in _violations(spark, _row("FULL_TIME", '{"match_minute": 4'))
