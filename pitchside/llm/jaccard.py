@@ -177,10 +177,14 @@ def cheapest_boundary(costs: dict[int, tuple[float, float]]) -> int:
 
 
 def _meeting_points(shared, boundary: int):
-    """Sets to the keys under which they meet similar sets."""
+    """Sets to the keys under which they meet similar sets.
+
+    ``rest`` bounds what a set can share with one whose first common shingles are the
+    key's: those shingles and all that come after them in the set.
+    """
     def meet(batches):
         for batch in batches:
-            keys, nodes, sizes = [], [], []
+            keys, nodes, sizes, rests = [], [], [], []
             for node, packed in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
                 n = len(packed) // 8
                 if n < 4:  # only equal sets are similar
@@ -191,15 +195,18 @@ def _meeting_points(shared, boundary: int):
                     keys.append(mix(first[a] * np.uint64(5) + first[b]) | np.uint64(1))
                     nodes.append(np.full(len(a), node))
                     sizes.append(np.full(len(a), n))
+                    rests.append(n - b + 1)
                 if n >= least_overlap(boundary):
                     single = mix(first[:n - least_overlap(n) + 1]) & ~np.uint64(1)
                     keys.append(single)
                     nodes.append(np.full(len(single), node))
                     sizes.append(np.full(len(single), n))
+                    rests.append(n - np.arange(len(single)))
             if keys:
                 yield pa.RecordBatch.from_pydict({"key": pa.array(np.concatenate(keys).astype(np.int64)),
                                                   "node": pa.array(np.concatenate(nodes), pa.int64()),
-                                                  "n": pa.array(np.concatenate(sizes), pa.int64())})
+                                                  "n": pa.array(np.concatenate(sizes), pa.int64()),
+                                                  "rest": pa.array(np.concatenate(rests), pa.int64())})
     return meet
 
 
@@ -240,7 +247,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     sizes = sets.mapInArrow(_costs(shared), "n long, pairs double, lists double")
     small = sizes.filter(F.col("n") <= 2 * MOST_SMALL).groupBy("n").agg(F.sum("pairs"), F.sum("lists")).collect()
     boundary = cheapest_boundary({r[0]: (r[1], r[2]) for r in small})
-    points = materialise(sets.mapInArrow(_meeting_points(shared, boundary), "key long, node long, n long"))
+    points = materialise(sets.mapInArrow(_meeting_points(shared, boundary), "key long, node long, n long, rest long"))
 
     in_list = Window.partitionBy("key").orderBy("n", "node")
     neighbours = (points.withColumn("other", F.lag("node").over(in_list)).withColumn("other_n", F.lag("n").over(in_list))
@@ -253,9 +260,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     points = points.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = points.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
     points = materialise(points.join(mixed.select("key"), "key", "left_semi"))
-    other = points.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")])
+    other = points.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "root")])
+    # Similar sets meet at their first common shingles, where both have enough left to share.
     across = (points.join(other, "key").filter("root < root_b")
-              .filter((F.least("n", "n_b") * SIMILAR[1] >= F.greatest("n", "n_b") * SIMILAR[0]))
+              .filter(F.least("n", "n_b") * SIMILAR[1] >= F.greatest("n", "n_b") * SIMILAR[0])
+              .filter(F.least("rest", "rest_b") * sum(SIMILAR) >= (F.col("n") + F.col("n_b")) * SIMILAR[0])
               .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
     more = materialise(_linked(across.join(neighbours, ["a", "b"], "left_anti"), sets))
     if not more.isEmpty():
