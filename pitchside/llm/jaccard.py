@@ -13,7 +13,8 @@ at least 0.8. The join finds every link without comparing all pairs:
    of single shingles. The boundary is the size with the lowest estimated cost.
 3. In each list, neighbours by size are compared first. Once these links are joined to
    components, only pairs across components are left to compare, so a group of many
-   near copies costs about its size, not its square.
+   near copies costs about its size, not its square. Of these, pairs whose parity marks
+   differ in more places than similar sets can are passed over.
 
 Equal sets are one node throughout. All comparisons are exact (on 64-bit hashes); the
 tables only decide the order of work, never the result.
@@ -36,6 +37,7 @@ CLASS_BITS, REPEAT_BITS = 24, 27
 FREQUENT = 8
 FLUSH = 1 << 21
 MOST_SMALL = 64
+MARK_LONGS = 8
 
 
 def least_overlap(n):
@@ -210,6 +212,21 @@ def _meeting_points(shared, boundary: int):
     return meet
 
 
+def parity_marks(found: np.ndarray) -> np.ndarray:
+    """A set's mark: for each value of the leading hash bits, whether an odd number of its
+    shingles has it. Two marks differ in at most as many bits as shingles are in one set only."""
+    odd = np.bincount(found >> np.uint64(64 - 6 - (MARK_LONGS - 1).bit_length()), minlength=64 * MARK_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _marks(batches):
+    for batch in batches:
+        marks = np.array([parity_marks(np.frombuffer(packed, np.uint64)) for packed in batch.column("shingles").to_pylist()],
+                         np.int64).reshape(-1, MARK_LONGS)
+        yield pa.RecordBatch.from_pydict({"node": batch.column("node")} |
+                                         {f"m{i}": pa.array(marks[:, i]) for i in range(MARK_LONGS)})
+
+
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     out = []
     for x, y in zip(a, b):
@@ -259,12 +276,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     # Pairs in one component need no further look; lists with one component drop out.
     points = points.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = points.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    points = materialise(points.join(mixed.select("key"), "key", "left_semi"))
-    other = points.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "root")])
+    names = [f"m{i}" for i in range(MARK_LONGS)]
+    marks = sets.mapInArrow(_marks, ", ".join(["node long", *[f"{m} long" for m in names]]))
+    points = materialise(points.join(mixed.select("key"), "key", "left_semi").join(marks, "node"))
+    other = points.select("key", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "rest", "root", *names)])
+    apart = sum(F.bit_count(F.col(m).bitwiseXOR(F.col(f"{m}_b"))) for m in names)
     # Similar sets meet at their first common shingles, where both have enough left to share.
     across = (points.join(other, "key").filter("root < root_b")
               .filter(F.least("n", "n_b") * SIMILAR[1] >= F.greatest("n", "n_b") * SIMILAR[0])
               .filter(F.least("rest", "rest_b") * sum(SIMILAR) >= (F.col("n") + F.col("n_b")) * SIMILAR[0])
+              .filter(apart * sum(SIMILAR) <= (F.col("n") + F.col("n_b")) * (SIMILAR[1] - SIMILAR[0]))
               .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
     more = materialise(_linked(across.join(neighbours, ["a", "b"], "left_anti"), sets))
     if not more.isEmpty():

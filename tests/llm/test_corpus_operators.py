@@ -64,6 +64,16 @@ def test_near_duplicates_equal_brute_force(documents):
     assert sorted(map(tuple, got)) == _groups(texts)
 
 
+def test_parity_marks_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for size in (4, 60, 2000):
+        one = rng.integers(0, 2**64, size, np.uint64)
+        for changed in (0, 1, size // 4):
+            two = np.concatenate([one[changed:], rng.integers(0, 2**64, changed, np.uint64)])
+            apart = (jaccard.parity_marks(one) ^ jaccard.parity_marks(two)).view(np.uint64)
+            assert sum(int(x).bit_count() for x in apart) <= 2 * changed
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(20)] + [(7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(chain, "a long, b long")).collect()))
