@@ -154,6 +154,18 @@ FROM r GROUP BY ALL
 """
 
 
+def provider_requests(targets: DataFrame) -> DataFrame:
+    """Messages to single tokens, counted per event and platform: recipients, tokens,
+    complete messages, and the requests they fill, each holding one language's text."""
+    per_text = targets.groupBy("event_id", "platform", "language").agg(
+        F.count_distinct("user_id").alias("recipients"), F.count_distinct("token").alias("tokens"),
+        F.count_if(F.col("complete")).alias("rendered"))
+    requests = (F.when(F.col("platform") == "fcm", F.ceil(F.col("tokens") / F.lit(R.FCM_BATCH_SIZE)))
+                .otherwise(F.col("tokens")))
+    return per_text.withColumn("requests", requests).groupBy("event_id", "platform").agg(
+        *[F.sum(c).alias(c) for c in ("recipients", "tokens", "rendered", "requests")])
+
+
 def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Push service run: routed notifications rendered in each user's language,
     resolved to valid tokens, packed into provider requests, with the sent and
@@ -161,6 +173,8 @@ def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per (event_id, platform): recipients, tokens, requests, rendered
     (messages with complete text), sent and failed attempts, retried pairs.
+    A request carries one text, so each language fills its own requests; a token
+    registered by users of two languages gets both texts and counts twice.
     """
     t = Tables(spark, tables_dir)
     routed = route(first_copy(notifiable(t.match_events)), t.matches, t.user_preferences)
@@ -173,12 +187,7 @@ def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = (t.devices.filter(F.col("is_valid") == F.lit(True)).withColumn("platform", plat)
              .filter(F.col("platform").isin("fcm", "apns")).select("user_id", "platform", "token").distinct())
     targets = msgs.join(valid, "user_id")
-    per_event = targets.groupBy("event_id", "platform").agg(
-        F.count_distinct("user_id").alias("recipients"), F.count_distinct("token").alias("tokens"),
-        F.count_if(F.col("complete")).alias("rendered"))
-    per_event = per_event.withColumn(
-        "requests", F.when(F.col("platform") == "fcm", F.ceil(F.col("tokens") / F.lit(R.FCM_BATCH_SIZE)))
-        .otherwise(F.col("tokens")))
+    per_event = provider_requests(targets)
     attempts = (t.delivery_attempts.dropDuplicates().withColumn("platform", plat)
                 .groupBy("event_id", "platform")
                 .agg(F.count_if(F.col("ok")).alias("sent"), F.count_if(~F.col("ok")).alias("failed"),
@@ -204,7 +213,7 @@ def template_gaps(events: DataFrame, matches: DataFrame) -> DataFrame:
     return (out.withColumn("_missing", missing)
             .groupBy("event_type", "language")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_missing")))), ",").alias("missing")))
+                 F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_missing")))), ",").alias("missing")))
 
 
 def notification_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:

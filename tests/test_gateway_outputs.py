@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.validate import dead_letter_reason, violations
 from pitchside.plans.gateway import ingest
+from pitchside.plans.notifications import provider_requests
 from pitchside.sources.schemas import MATCH_EVENT
 from pitchside.sources.tables import Tables
 from pitchside.sources.topics import decode_records
@@ -51,8 +52,8 @@ def test_violation_lists(spark):
 
 
 def test_ingest_publishes_valid_unique_events(spark, tiny_dir):
-    records, rejects = ingest(Tables(spark, tiny_dir).feed_signals, "gw-test")
-    events, corrupt = decode_records(records)
+    made = ingest(Tables(spark, tiny_dir).feed_signals, "gw-test").checkpoint()
+    events, corrupt = decode_records(made.filter("reason IS NULL").drop("reason"))
     assert corrupt.count() == 0
     n = events.count()
     assert n > 0
@@ -66,4 +67,15 @@ def test_ingest_publishes_valid_unique_events(spark, tiny_dir):
     for ts in by_key.values():
         ts.sort()
         assert all(b - a >= 600_000_000 for a, b in zip(ts, ts[1:]))
-    assert rejects.filter(F.col("reason").isNull()).count() == 0
+    rejects, _ = decode_records(made.filter("reason IS NOT NULL").drop("reason"))
+    assert rejects.count() > 0 and rejects.filter("published_at IS NOT NULL").count() == 0
+    assert made.select("event_id").distinct().count() == made.count() == n + rejects.count()
+
+
+def test_each_language_fills_its_own_requests(spark):
+    # Made-up users and tokens: 501 French and 2 English FCM messages, one APNs message.
+    rows = [("e", "fcm", "fr", f"u{i}", f"t{i}", True) for i in range(501)]
+    rows += [("e", "fcm", "en", "v1", "t1", True), ("e", "fcm", "en", "v2", "x", None), ("e", "apns", "en", "v2", "y", True)]
+    targets = spark.createDataFrame(rows, "event_id string, platform string, language string, user_id string, token string, complete boolean")
+    got = provider_requests(targets).select("platform", "recipients", "tokens", "rendered", "requests").collect()
+    assert sorted(map(tuple, got)) == [("apns", 1, 1, 1, 1), ("fcm", 503, 503, 502, 3)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans.delivery import apply_token_cleanup, valid_devices
+from pitchside.plans.monitoring import append_stage_latency, stage_latency_rows
 from pitchside.plans.serving import events_in_range, events_in_range_stored
 from pitchside.plans.store import append_warehouse, load_event_store, sweep_partitions, warehouse_rows
 from pitchside.sources.tables import Tables
@@ -39,6 +40,14 @@ def test_retention_rewrite_keeps_recent_rows(spark, small_dir, scratch_dir):
     assert kept.count() == expect
 
 
+def test_latency_table_holds_each_stage_once_and_expires(spark, tiny_dir, scratch_dir):
+    events, path = Tables(spark, tiny_dir).match_events, os.path.join(scratch_dir, "latency")
+    append_stage_latency(events, path)
+    stored = spark.read.parquet(path)
+    assert stored.select("event_id", "stage").distinct().count() == stored.count() == stage_latency_rows(events).count() > 0
+    assert sweep_partitions(spark, path, 30).count() == stored.filter("occurred_date > date'2026-01-30'").count()
+
+
 @pytest.mark.parametrize("scheme", ["", "file://"])
 def test_event_store_rerun_stores_nothing_new(spark, tiny_dir, scratch_dir, scheme):
     t = Tables(spark, tiny_dir)
