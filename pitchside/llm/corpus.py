@@ -12,17 +12,26 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it below ``spark.checkpoint.dir``.
 
     Later readers see the same rows even if executors are lost. Only a session
-    that names no checkpoint folder (a local run) gets a temporary one.
+    that names no checkpoint folder (a local run) gets a temporary one. The shuffle
+    files behind the result are freed at once, since nobody reads them again.
     """
-    context = df.sparkSession.sparkContext
+    settings, context = df.sparkSession.conf, df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="pitchside-checkpoints-"))
-    return df.checkpoint(eager=True)
+    before = settings.get(FREE_SHUFFLES, "false")
+    settings.set(FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the new plan takes up the setting
+    finally:
+        settings.set(FREE_SHUFFLES, before)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
