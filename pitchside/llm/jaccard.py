@@ -54,7 +54,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     counts = np.diff(rows)
     sums = np.zeros(len(word), np.uint64)
     for k in range(SHINGLE_WORDS):
-        sums[:len(word) - k] += mix(word[k:] + np.uint64(k + 1)) * np.uint64(2 * k + 3)
+        sums[:max(len(word) - k, 0)] += mix(word[k:] + np.uint64(k + 1)) * np.uint64(2 * k + 3)
     row = np.repeat(np.arange(len(counts)), counts)
     kept = np.arange(len(word)) - rows[row] <= counts[row] - SHINGLE_WORDS
     for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):

@@ -50,6 +50,11 @@ def _groups(texts):
     return [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_near_duplicates_of_a_single_short_text(documents):
+    for text, n in (("one", 1), ("One two", 1), ("one two three", 1), ("", 0)):
+        assert [tuple(r) for r in jaccard.near_duplicates(documents([text])).collect()] == [(0, n, 0)]
+
+
 def test_near_duplicates_equal_brute_force(documents):
     rng = random.Random(1)
     passage, texts = prose(rng, 30), list(ODD)
