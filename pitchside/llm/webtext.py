@@ -25,7 +25,7 @@ from pitchside.llm.corpus import table
 
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-SILENT = set("script style head title noscript template iframe object svg select button textarea".split())
+SILENT = set("script style title noscript template iframe object svg select button textarea".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag closes these open elements by itself.
 CLOSED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -55,27 +55,34 @@ class Node:
 
 class PageTree(HTMLParser):
     """Block nodes in page order and the text runs between their borders. Unclosed and
-    wrongly nested tags are tolerated: an end tag closes the nearest open element it fits."""
+    wrongly nested tags are tolerated: an end tag closes the nearest open element it fits.
+
+    The head needs no end tag. Its elements are empty or silent by themselves, and any other
+    text already belongs to the page. One left open ends with the head."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         root = Node("html", (), None)
         self.nodes, self.open, self.runs = [root], [root], []
-        self.silent, self.links, self.fresh = None, 0, True
+        self.silent, self.links, self.fresh, self.head = None, 0, True, False
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if self.head and tag == "body" and self.silent != "title":  # a title may speak of tags
+            self.silent = None
         if self.silent or tag in ("html",):
             return
-        if tag in SILENT:
+        if tag == "head":
+            self.head = True
+        elif tag in SILENT:
             self.silent, self.depth = tag, 1
         elif tag == "a":
             self.links = 1
         elif tag == "br":
             self.handle_data(" ")
         elif tag in BLOCKS:
-            self.fresh = True
+            self.fresh, self.head = True, False
             if tag in EMPTY:
                 return
             closed = CLOSED_BY.get(tag, {"p"})
@@ -89,7 +96,9 @@ class PageTree(HTMLParser):
             self.nodes.append(self.open[-1])
 
     def handle_endtag(self, tag):
-        if self.silent:
+        if tag == "head" and self.head:
+            self.silent, self.head = None, False
+        elif self.silent:
             if tag == self.silent:
                 self.silent = None
         elif tag == "a":

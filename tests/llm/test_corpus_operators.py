@@ -161,6 +161,16 @@ def test_main_text_of_a_page():
         text := "Title\n\nFirst & long paragraph with words enough.\n\nSecond one.", "", "", "a\n\nb", text]
 
 
+def test_main_text_without_the_end_of_the_head():
+    # Made-up pages.
+    head = '<!doctype html><html><head><meta charset=utf-8><title>The <body> tag</title><style>p {}</style><noscript><img src=x>Off</noscript>'
+    body = "<main><h1>Title</h1><p>First paragraph with words enough.</p><p>Second one.</p></main>"
+    pages = [f"{head}</head><body>{body}", f"{head}<body>{body}", head + body, f"{head}<noscript><link href=x><body>{body}",
+             f"{head}<noscript><link href=x></head><body>{body}"]
+    texts = webtext.main_texts(pages, webtext.fit_model())
+    assert texts == ["Title\n\nFirst paragraph with words enough.\n\nSecond one."] * 5
+
+
 def test_toxicity_learns_a_word(documents, spark):
     rng = random.Random(7)
     toxic = [i % 4 == 0 for i in range(400)]
