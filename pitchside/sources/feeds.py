@@ -17,11 +17,12 @@ from pitchside.sources.tables import stored_table
 
 
 def read_feeds(spark: SparkSession, feed_dirs: dict[str, str], stream: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, watermark: str = "0 seconds") -> DataFrame:
     """Union of the signal feeds in ``feed_dirs`` (source name -> folder).
 
     Folders that are missing or hold no files are skipped, wherever they are.
-    Returns an empty frame of the signal schema when no feed has data.
+    Returns an empty frame of the signal schema when no feed has data. Each streamed feed has
+    its own ``watermark`` on ``arrived_at``, so a slow feed holds back the time of the union.
     """
     frames = []
     for source, path in feed_dirs.items():
@@ -31,7 +32,7 @@ def read_feeds(spark: SparkSession, feed_dirs: dict[str, str], stream: bool = Fa
             r = spark.readStream.schema(FEED_SIGNAL).format("parquet")
             if max_files_per_trigger:
                 r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-            df = r.load(path)
+            df = r.load(path).withWatermark("arrived_at", watermark)
         else:
             df = spark.read.schema(FEED_SIGNAL).parquet(path)
         frames.append(df.withColumn("source", F.coalesce(F.col("source"), F.lit(source))))
