@@ -4,9 +4,10 @@ Every word votes with its weight on each of 128 bits, as its hash says; a bit is
 more than half of the weight is for it. Texts that share half their words agree on about
 two thirds of the bits, unrelated ones on half.
 
-Fingerprints within a few bits of each other are found through block tables: with one
-block more than bits may differ, at least one block is equal, so a join on blocks finds
-every pair. Everything here is DataFrame expressions.
+Near copies are at most 14 bits apart: of texts with one word in 50 replaced, 98% are. Such
+fingerprints are found through five block tables: at least one of their blocks differs in two
+bits or fewer, so looking up each block with every change of up to two bits finds every pair.
+Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from pitchside.llm.corpus import materialise, numbered, table
 
 BITS = 128
-RADIUS = 3
+RADIUS = 14
+BLOCK_BITS = 26
+# Five blocks of 26, 26, 26, 25 and 25 bits; the third lies across both halves.
+BLOCKS = ["{0} & 67108863L", "shiftrightunsigned({0}, 26) & 67108863L",
+          "shiftrightunsigned({0}, 52) | shiftleft({1} & 16383L, 12)",
+          "shiftrightunsigned({1}, 14) & 33554431L", "shiftrightunsigned({1}, 39)"]
+# All changes of up to RADIUS // len(BLOCKS) = 2 bits.
+CHANGES = sorted({1 << i | 1 << j for i in range(BLOCK_BITS) for j in range(BLOCK_BITS)} | {0})
 QUERY_STEP = 50
 
 
@@ -64,11 +72,13 @@ def distance(a0: str, a1: str, b0: str, b1: str) -> Column:
 def near_fingerprints(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     """Distinct pairs (q0, q1) of ``queries`` and (f0, f1) of ``corpus`` at most ``RADIUS`` bits apart."""
     def blocks(df, a, b):
-        parts = [F.struct(F.lit(k).alias("table"), F.expr(e).alias("block")) for k, e in enumerate(
-            (f"{a} & 4294967295L", f"shiftrightunsigned({a}, 32)", f"{b} & 4294967295L", f"shiftrightunsigned({b}, 32)"))]
-        return df.select(a, b).distinct().select(a, b, F.inline(F.array(*parts)))
+        places = [F.expr(f"{k << BLOCK_BITS}L | ({block.format(a, b)})") for k, block in enumerate(BLOCKS)]
+        return df.select(a, b).distinct().select(a, b, F.explode(F.array(*places)).alias("place"))
 
-    return (blocks(queries, "q0", "q1").join(blocks(corpus, "f0", "f1"), ["table", "block"])
+    changes = F.expr(f"explode(array({', '.join(f'{c}L' for c in CHANGES)}))").alias("change")
+    tried = (blocks(queries, "q0", "q1").select("q0", "q1", "place", changes)
+             .select("q0", "q1", F.col("place").bitwiseXOR(F.col("change")).alias("place")))
+    return (tried.join(blocks(corpus, "f0", "f1"), "place")
             .filter(distance("q0", "q1", "f0", "f1") <= RADIUS).select("q0", "q1", "f0", "f1").distinct())
 
 
@@ -76,8 +86,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
     The edit replaces the second half of a text by the beginning of the next document's (by
-    descending id, the first after the last). ``n_near`` counts, for every fiftieth id, the
-    distinct fingerprints of the corpus at most 3 bits away, its own included.
+    descending id, the first after the last). For every fiftieth id, ``near_fingerprints``
+    lists the fingerprints of the corpus at most ``RADIUS`` bits away, its own included, and
+    ``n_near`` counts the documents that have them. Those are found by their ``fingerprint``:
+    a list of ids would repeat every group of equal texts.
     Documents without an id have no next one.
     """
     documents = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -105,11 +117,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = (following.join(pairs.select("doc_id", F.col("f0").alias("n0"), F.col("f1").alias("n1"))
                             .dropDuplicates(["doc_id"]), F.col("next_id") == F.col("doc_id")).drop("doc_id"))
     queries = pairs.filter(F.col("doc_id") % QUERY_STEP == 0).select(F.col("f0").alias("q0"), F.col("f1").alias("q1"))
-    near = near_fingerprints(queries, pairs).groupBy("q0", "q1").agg(F.count("*").alias("n_near"))
+    sizes = pairs.groupBy("f0", "f1").agg(F.count("*").alias("n"))
+    near = (near_fingerprints(queries, pairs).join(sizes, ["f0", "f1"]).groupBy("q0", "q1")
+            .agg(F.sum("n").alias("n_near"), F.sort_array(F.collect_list(hexadecimal("f0", "f1"))).alias("near_fingerprints")))
     return (pairs.join(after, F.col("doc_id") == F.col("edited_id"), "left")
             .join(near, (F.col("f0") == F.col("q0")) & (F.col("f1") == F.col("q1")), "left")
             .select("doc_id", "n_chars", "edited_sha256", hexadecimal("f0", "f1").alias("fingerprint"),
                     hexadecimal("e0", "e1").alias("edited_fingerprint"),
                     (1 - distance("f0", "f1", "e0", "e1") / BITS).alias("near_edited"),
                     F.coalesce(1 - distance("f0", "f1", "n0", "n1") / BITS, F.lit(0.0)).alias("near_next"),
-                    F.when(F.col("doc_id") % QUERY_STEP == 0, F.col("n_near")).alias("n_near")))
+                    F.when(F.col("doc_id") % QUERY_STEP == 0, F.col("n_near")).alias("n_near"),
+                    F.when(F.col("doc_id") % QUERY_STEP == 0, F.col("near_fingerprints")).alias("near_fingerprints")))

@@ -134,10 +134,26 @@ def test_near_fingerprints_equal_brute_force(spark):
     rng = random.Random(5)
     base = [(rng.getrandbits(63), rng.getrandbits(63)) for _ in range(30)]
     rows = base + [(a ^ (1 << rng.randrange(62)) ^ (1 << rng.randrange(62)), b ^ rng.choice([0, 1, 3])) for a, b in base]
+    for a, b in base:
+        for n in range(1, 19):
+            bits = sum(1 << i for i in rng.sample(range(128), n))
+            rows.append(tuple(x - (x >> 63 << 64) for x in (a ^ bits & (2**64 - 1), b ^ bits >> 64)))
     df = spark.createDataFrame(rows, "f0 long, f1 long")
     got = simhash.near_fingerprints(df.selectExpr("f0 AS q0", "f1 AS q1"), df).collect()
-    want = {p + q for p in rows for q in rows if (p[0] ^ q[0]).bit_count() + (p[1] ^ q[1]).bit_count() <= 3}
-    assert len(got) == len(want) and set(map(tuple, got)) == want
+    apart = {p + q: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(p, q)) for p in rows for q in rows}
+    want = {pair for pair, n in apart.items() if n <= simhash.RADIUS}
+    assert simhash.RADIUS >= 3 and len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_near_copies_are_found_and_counted(spark, documents, tmp_path):
+    rng = random.Random(9)
+    words = prose(rng, 300).split()
+    edited = [rng.choice(words) if i % 50 == 7 else w for i, w in enumerate(words)]
+    texts = [" ".join(words)] * 3 + [" ".join(edited)] + [prose(rng, 300, ("kra", "wu", "zet"))]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in simhash.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert rows[0].fingerprint != rows[3].fingerprint and rows[1].n_near is None
+    assert rows[0].n_near == 4 and rows[0].near_fingerprints == sorted({rows[0].fingerprint, rows[3].fingerprint})
 
 
 def test_pieces_are_lossless_and_repeat(documents):
