@@ -24,7 +24,7 @@ from pitchside.llm.bytetext import BYTE_VALUES, chunks, mix, running_hash, span_
 from pitchside.llm.corpus import table
 
 MODEL_FILE = "piece_bpe_32k.model"
-LONGEST_UNIT = 64
+RESCALE_STEP = 32
 SLOT_BITS = 21
 CHUNK = 1 << 19
 # Weight of a piece: 1 / (rank + 1), a factor for each piece used, to the power SHARPNESS.
@@ -89,16 +89,12 @@ class Vocabulary:
 
 
 def _units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Starts of what is segmented on its own: words with the blanks before them, lines,
-    and 64-byte parts of longer runs."""
+    """Starts of what is segmented on its own: words with the blanks before them, and lines."""
     space = data == 32
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     cut[1:-1] |= space[1:] & ~space[:-1] | (data[:-1] == 10)
-    cut = cut[:-1]
-    starts = np.flatnonzero(cut)
-    since = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
-    return np.flatnonzero(since % LONGEST_UNIT == 0)
+    return np.flatnonzero(cut[:-1])
 
 
 def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
@@ -140,13 +136,19 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
     chance = np.stack(weights, axis=1)
     total = np.zeros(len(place))
     total[base] = 1
+    shorter = -length
     for p in range(1, int(length[0]) + 1):
-        at = base[:np.searchsorted(-length, -p, "right")] + p
+        at = base[:np.searchsorted(shorter, -p, "right")] + p
         reach = min(p, longest)
         paths = np.cumsum(chance[at, :reach] * total[at[:, None] - np.arange(1, reach + 1)], axis=1)
         chance[at, :reach] = paths
         chance[at, reach:] = paths[:, -1:]
         total[at] = paths[:, -1]
+        if p % RESCALE_STEP == 0:
+            # Sums of long runs would leave the range of floats. Later places need only the
+            # ratios of those within a piece's reach, and a power of two keeps them exact.
+            near = at[:, None] - np.arange(min(p + 1, longest))
+            total[near] = np.ldexp(total[near], -np.frexp(total[at])[1][:, None])
 
     # Backward: every unit of the texts draws its last piece, then the one before, ...
     arc_piece = np.stack(pieces, axis=1)
@@ -156,7 +158,7 @@ def sample_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray,
     result = np.full(len(data), -1, np.int32)
     while len(at):
         draw = mix(seed + (end - offset).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
-        reach = draw / float(1 << 53) * total[at]
+        reach = draw / float(1 << 53) * chance[at, -1]
         n = np.minimum((chance[at] <= reach[:, None]).sum(axis=1), longest - 1)
         result[end - 1] = arc_piece[at, n]
         at, end = at - n - 1, end - n - 1

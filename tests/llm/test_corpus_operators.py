@@ -167,6 +167,22 @@ def test_pieces_are_lossless_and_repeat(documents):
     assert encoded.join(other.withColumnRenamed("pieces", "p"), "doc_id").filter("pieces != p").count() > 0
 
 
+def test_pieces_cross_any_place_of_a_long_run():
+    vocabulary = pieces.Vocabulary(pieces.default_model())
+    for text in ("international" * 400, "日本語の文章" * 300):  # made-up runs without a space
+        data = np.frombuffer(text.encode(), np.uint8)
+        uncut = np.zeros(len(data) + 1, bool)
+        for seed in range(40):
+            ids, _ = pieces.sample_pieces(vocabulary, data, np.array([0, len(data)]), np.array([seed], np.uint64))
+            assert (vocabulary.decode(ids) == data).all()
+            ends = np.zeros(len(data) + 1, bool)
+            ends[np.cumsum(vocabulary.lengths[ids])] = True
+            uncut |= ~ends
+        if text.isascii():
+            # 64 and the word's 13 letters share no factor, so these places are like all others.
+            assert uncut[64:-1:64].mean() > 0.9 * uncut[1:-1].mean() > 0.5
+
+
 def test_main_text_of_a_page():
     page = """<body><div class="top-menu"><a>Home</a> <a>News</a></div><div class="cookie-notice"><p>We use cookies.</p></div>
     <main><h1>Title</h1><p>First &amp; long\n paragraph with words enough.<p>Second one.</main>
