@@ -5,7 +5,8 @@ Here the longest grams alone are counted, as the edges of a de Bruijn graph: an
 ``LONGEST`` words leads from the node of its first words to the node of its last ones, and
 its weight is the number of its occurrences. Shorter phrases need no count of their own. A
 phrase occurs as often as weight flows out of it, plus the times it ends a piece of text,
-which are kept as edges cut short.
+which are kept as edges cut short. Flows add up, so each task derives them for its share of
+the texts, and one shuffle sums them.
 
 Where all weight that enters a node leaves it by one edge, the words never occur otherwise:
 such unary paths are compacted into one ``wording``, which shows that a phrase is only part
@@ -36,11 +37,11 @@ NO_LANGUAGE = "und"
 CHUNK = 1 << 24
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [32, 9])
-EDGES = "lang string, gram string, n long"
+COUNTS = "lang string, phrase string, n long"
 
 
-def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """Distinct edges of some texts with their number of occurrences."""
+def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Occurrences of all phrases in some texts: (lang, phrase, n), each phrase once."""
     data = LOWER_ASCII[data]
     starts, ends, rows = word_spans(data, bounds, _IN_WORD)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
@@ -56,23 +57,28 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> pa.RecordBa
         beyond = np.ones(len(codes), bool)
         beyond[:max(len(codes) - k, 0)] = piece[k:] != piece[:max(len(codes) - k, 0)]
         columns[f"w{k}"] = pa.array(np.roll(codes, -k), mask=beyond)
-    keys = list(columns)
-    counts = pa.table(columns).group_by(keys, use_threads=False).aggregate([([], "count_all")])
-    grams = pc.binary_join_element_wise(*[words.dictionary.take(counts[k].combine_chunks()) for k in keys[1:]],
-                                        pa.scalar(" ", pa.large_string()), null_handling="skip")
-    return pa.record_batch([langs.dictionary.take(counts["lang"].combine_chunks()).cast(pa.string()),
-                            grams.cast(pa.string()), counts["count_all"].combine_chunks()], ["lang", "gram", "n"])
-
-
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The edges; a piece's last words are edges cut short.
+    keys, flow = list(columns), pa.table(columns).append_column("n", pa.array(np.ones(len(codes), np.int64)))
+    for size in range(LONGEST, -1, -1):
+        # What flows out of a node is the sum of its edges, those cut short behind it included.
+        flow = flow.group_by(keys[:size + 1], use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys[:size + 1], "n"])
+        whole = flow.filter(pc.is_valid(flow[keys[size]]))
+        phrase = (pc.binary_join_element_wise(*[words.dictionary.take(whole[k].combine_chunks()) for k in keys[1:size + 1]],
+                                              pa.scalar(" ", pa.large_string()))
+                  if size else pa.array([""] * len(whole), pa.large_string()))
+        yield pa.record_batch([langs.dictionary.take(whole["lang"].combine_chunks()).cast(pa.string()),
+                               phrase.cast(pa.string()), whole["n"].combine_chunks()], ["lang", "phrase", "n"])
+
+
+def _flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
 
     def counted():
         both = pa.Table.from_batches(waiting).combine_chunks()
         for start, end, data, bounds in chunks(both["text"], CHUNK):
-            edges = _count(both["lang"].combine_chunks()[start:end], data, bounds)
-            for i in range(0, edges.num_rows, 1 << 16):
-                yield edges.slice(i, 1 << 16)
+            for counts in _count(both["lang"].combine_chunks()[start:end], data, bounds):
+                for i in range(0, counts.num_rows, 1 << 16):
+                    yield counts.slice(i, 1 << 16)
 
     for batch in batches:
         waiting.append(batch)
@@ -91,13 +97,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     ``docs`` needs ``text`` (null: empty) and ``lang`` (null: ``und``).
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    edges = texts.mapInArrow(_edges, EDGES).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # Each edge passes its weight on to all phrases that it begins with. Full edges are
-    # complete already, so rare ones stop here.
-    whole = F.size(F.split("gram", " ")) == LONGEST
-    begins = [F.substring_index("gram", " ", k) for k in range(1, LONGEST)]
-    flow = F.array_distinct(F.array(F.lit(""), *begins, F.when(whole & (F.col("n") < min_count), F.lit("")).otherwise(F.col("gram"))))
-    counts = (edges.select("lang", "n", F.explode(flow).alias("phrase")).groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    # Most phrases are rare and were summed within the task, so summing before the shuffle again would be wasted.
+    counts = (texts.mapInArrow(_flows, COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
               .filter((F.col("f") >= min_count) | (F.col("phrase") == "")))
     return counts.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("size"), "f")
 
