@@ -14,8 +14,10 @@ remains of other tasks, and what is left of that opens windows of powers of two.
 
 from __future__ import annotations
 
+import base64
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +29,10 @@ from pyspark.sql import functions as F
 
 from pitchside.llm.corpus import materialise, table
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+# How the vocabulary splits texts before it merges bytes, and its one special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 CAPACITY = 2048
 END_ID = 1
 # Windows that a task packs at a time, and tasks whose remains are packed together.
@@ -35,6 +40,7 @@ GROUP_WINDOWS = 256
 TASKS_TOGETHER = 1024
 # Texts are tokenised so many characters at a time.
 SLICE = 1 << 18
+LONG_BLANK = re.compile("[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 PIECES = ("doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
 
@@ -107,24 +113,37 @@ def pack(lengths: list[int], capacity: int = CAPACITY, tail: bool = True) -> tup
     return full, excess
 
 
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class Vocabulary:
+    """Byte-level tokens of a file with base64 tokens and their ranks."""
 
-    return Tokenizer.from_file(path)
+    def __init__(self, ranks_file: str):
+        import tiktoken
 
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.texts = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
-def token_ids(tokenizer, text: str) -> np.ndarray:
-    """The text's ids and the end id. Long texts are taken in slices, cut before a blank that
-    follows a letter, digit or mark, where no token can cross."""
-    parts, start = [], 0
-    while start < len(text):
-        end = start + SLICE
-        while end < len(text) and not (text[end] == " " and not text[end - 1].isspace()):
-            end += 1
-        parts += tokenizer.encode(text[start:end], add_special_tokens=False).ids
-        start = end
-    return np.array([*parts, END_ID], np.uint32)
+    def _ids(self, text: str) -> Iterator[np.ndarray]:
+        start = 0
+        while start < len(text):
+            # No token crosses the place before a blank that follows another character.
+            end = start + SLICE
+            while end < len(text) and not (text[end] == " " and not text[end - 1].isspace()):
+                end += 1
+            yield self.texts.encode_to_numpy(text[start:end], allowed_special="all")
+            start = end
+
+    def ids(self, text: str) -> np.ndarray:
+        """The text's ids and the end id."""
+        parts, start = [], 0
+        for run in LONG_BLANK.finditer(text):
+            # The split pattern gives up on very long blanks. A blank is split off whole, but
+            # for its last character where another character follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [*self._ids(text[start:run.start()]), self.blanks.encode_to_numpy(text[run.start():end])]
+            start = end
+        return np.concatenate([*parts, *self._ids(text[start:]), np.array([END_ID], np.uint32)])
 
 
 class _Group:
@@ -162,7 +181,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """Pieces of documents and their places in sequences of ``capacity`` tokens.
 
     Every token of every document, its end id included, lies in exactly one piece. All
@@ -176,12 +195,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     schema = to_arrow_schema(docs.sparkSession.createDataFrame([], plan).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, group = _tokenizer(tokenizer_file), _Group(capacity)
+        vocabulary, group = Vocabulary(ranks_file), _Group(capacity)
         # Remains are packed behind all tasks' own sequences, from the sign bit on.
         first_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = token_ids(tokenizer, value.as_py() or "")
+                ids = vocabulary.ids(value.as_py() or "")
                 group.add(name, 0, ids, len(ids))
                 if group.size >= GROUP_WINDOWS * capacity:
                     yield _batch(list(group.rows(first_id, tail=False, keep=True)), schema)
@@ -202,6 +221,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All ``documents`` packed into sequences of 2,048 tokens. The tokenizer lies in the
+    """All ``documents`` packed into sequences of 2,048 tokens. The vocabulary lies in the
     folder that TOKENIZER_DIR names."""
-    return pack_documents(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return pack_documents(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchside.llm import packing
 
-MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.TOKENIZER_FILE)
+MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.RANKS_FILE)
 
 
 def test_differencing_keeps_windows_nearly_equal():
@@ -44,14 +44,17 @@ def test_pack_covers_every_piece_once(tail):
         assert sum(s < 64 for s in sizes) <= 6
 
 
-def test_token_ids_do_not_depend_on_slices(monkeypatch):
-    tokenizer = packing._tokenizer(MODEL)
-    text = "It's  a\t test , of \n\n slices 12 34     x ééé 日本語 " * 20
-    whole = packing.token_ids(tokenizer, text).tolist()
-    assert whole == tokenizer.encode(text, add_special_tokens=False).ids + [1]
-    for size in (1, 2, 3, 7, 50):
+def test_token_ids_are_those_of_the_vocabulary_in_any_slices(monkeypatch):
+    from tokenizers import Tokenizer
+
+    expected = Tokenizer.from_file(MODEL.replace(".tiktoken", ".json"))
+    vocabulary = packing.Vocabulary(MODEL)
+    text = "It's  a\t test , of \n\n slices 12 34     x ééé 日本語 \x85\u3000 <|endoftext|> 's" * 20
+    for size in (1, 2, 3, 7, 50, 1 << 18):
         monkeypatch.setattr(packing, "SLICE", size)
-        assert packing.token_ids(tokenizer, text).tolist() == whole
+        assert vocabulary.ids(text).tolist() == expected.encode(text, add_special_tokens=False).ids + [1]
+    for text in ("x" + " " * 60000 + "\ny", "\n" * 70000, "a" * 300000):
+        assert vocabulary.ids(text).tolist() == expected.encode(text, add_special_tokens=False).ids + [1]
 
 
 def test_documents_can_be_restored(spark, documents):
@@ -59,9 +62,9 @@ def test_documents_can_be_restored(spark, documents):
     texts = [None, "", " ", "one"] + [" ".join(rng.choices(["Ab", "c", "12", "é"], k=rng.choice([3, 40, 900]))) for _ in range(60)]
     docs = documents(texts).withColumn("start", F.lit("clash")).withColumn("ids", F.lit(0)).repartition(5)
     rows = packing.pack_documents(docs, MODEL, capacity=256).collect()
-    tokenizer = packing._tokenizer(MODEL)
+    vocabulary = packing.Vocabulary(MODEL)
     for i, text in enumerate(texts):
-        ids, at = packing.token_ids(tokenizer, text or ""), 0
+        ids, at = vocabulary.ids(text or ""), 0
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
             assert r.start == at and r.doc_tokens == len(ids)
             assert r.ids_crc32 == zlib.crc32(np.array(ids[at:at + r.length], "<u4").tobytes())
