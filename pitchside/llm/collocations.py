@@ -34,7 +34,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 # Bytes of text that a task counts at a time before it passes the sums on.
-CHUNK = 1 << 24
+CHUNK = 1 << 25
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [32, 9])
 COUNTS = "lang string, phrase string, n long"
@@ -49,20 +49,25 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
     words = words.dictionary_encode()
     codes = words.indices.to_numpy()
+    del letters, offsets
     # Words stand in one piece if no break and no end of a text lies between them.
-    piece = np.cumsum(_BREAK[data])[starts] + np.repeat(np.arange(len(rows) - 1), np.diff(rows)) if len(starts) else starts
+    piece = np.cumsum(_BREAK[data], dtype=np.int32)[starts] + np.repeat(np.arange(len(rows) - 1), np.diff(rows)) if len(starts) else starts
     langs = langs.dictionary_encode()
     columns = {"lang": np.repeat(langs.indices.to_numpy(), np.diff(rows)), "w0": codes}
+    del data, starts, ends
     for k in range(1, LONGEST):
         beyond = np.ones(len(codes), bool)
         beyond[:max(len(codes) - k, 0)] = piece[k:] != piece[:max(len(codes) - k, 0)]
         columns[f"w{k}"] = pa.array(np.roll(codes, -k), mask=beyond)
     # The edges; a piece's last words are edges cut short.
-    keys, flow = list(columns), pa.table(columns).append_column("n", pa.array(np.ones(len(codes), np.int64)))
+    keys, flow = list(columns), pa.table(columns).append_column("n", pa.array(np.ones(len(codes), np.int32)))
+    del columns, codes, piece, beyond
     for size in range(LONGEST, -1, -1):
         # What flows out of a node is the sum of its edges, those cut short behind it included.
         flow = flow.group_by(keys[:size + 1], use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys[:size + 1], "n"])
         whole = flow.filter(pc.is_valid(flow[keys[size]]))
+        if size > 1:  # rows that begin alike take less room in the shuffle when they stand together
+            whole = whole.take(np.argsort(whole["w0"].to_numpy() * np.int64(1 << 32) + whole["w1"].to_numpy(), kind="stable"))
         phrase = (pc.binary_join_element_wise(*[words.dictionary.take(whole[k].combine_chunks()) for k in keys[1:size + 1]],
                                               pa.scalar(" ", pa.large_string()))
                   if size else pa.array([""] * len(whole), pa.large_string()))
