@@ -78,7 +78,8 @@ def near_fingerprints(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     changes = F.expr(f"explode(array({', '.join(f'{c}L' for c in CHANGES)}))").alias("change")
     tried = (blocks(queries, "q0", "q1").select("q0", "q1", "place", changes)
              .select("q0", "q1", F.col("place").bitwiseXOR(F.col("change")).alias("place")))
-    return (tried.join(blocks(corpus, "f0", "f1"), "place")
+    # Probes grow far beyond the size that is known when the join is planned, so they are shuffled.
+    return (tried.hint("merge").join(blocks(corpus, "f0", "f1"), "place")
             .filter(distance("q0", "q1", "f0", "f1") <= RADIUS).select("q0", "q1", "f0", "f1").distinct())
 
 
