@@ -36,3 +36,24 @@ def shift_since_previous(df: DataFrame, keys: list[str], order: str, value: str)
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.last(F.col(value), ignorenulls=True).over(w)
     return F.col(value) - prev
+
+
+# Rows of a key are cut apart at the borders of so many microseconds.
+SEGMENT_US = 60_000_000
+
+
+def quiet_segments(df: DataFrame, keys: list[str], time: str, reach: Column) -> DataFrame:
+    """Add ``segment``: parts of a key that an ordered fold can take separately.
+
+    ``time`` orders the rows and ``reach`` is the latest time that a row can have an effect
+    on, both in microseconds. A new segment starts with every minute whose first row no
+    earlier row reaches. Keys must not be null. Only one row per key and minute is ordered
+    by key, so the rows of a busy key stay spread out.
+    """
+    rows = df.withColumn("_minute", F.floor(F.col(time) / F.lit(SEGMENT_US))).withColumn("_reach", reach)
+    minutes = rows.groupBy(*keys, "_minute").agg(F.min(time).alias("_first"), F.max("_reach").alias("_last"))
+    order = Window.partitionBy(*keys).orderBy("_minute")
+    before = F.max("_last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    minutes = minutes.withColumn("_quiet", F.coalesce(F.col("_first") > before, F.lit(True)).cast("long"))
+    segments = minutes.select(*keys, "_minute", F.sum("_quiet").over(order).alias("segment"))
+    return rows.join(segments, [*keys, "_minute"]).drop("_minute", "_reach")

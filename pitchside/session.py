@@ -52,13 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def cut_lineage(df):
+def cut_lineage(df, required: bool = False):
     """Materialise ``df`` under ``spark.checkpoint.dir`` when the session names
     one, so later branches read it instead of recomputing it (and a lost
     executor does not replay its whole lineage). Without a checkpoint folder
-    the frame is returned as is and recomputed where used."""
+    the frame is returned as is and recomputed where used, unless the folder is
+    ``required``, as it is for loops whose plan would double each time."""
     spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = checkpoint_root(spark) if required else (
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
     if not root:
         return df
     if not spark.sparkContext.getCheckpointDir():

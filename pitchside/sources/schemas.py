@@ -58,6 +58,10 @@ SOCKET_LOG = _struct(("client_id", _S), ("match_id", _S), ("action", _S), ("at",
 PROCESSING_LOG = _struct(("id", _L), ("event_id", _S), ("stage", _S), ("status", _S),
                          ("processing_time_ms", _I), ("error_message", _S), ("created_at", _TS))
 OUTBOX_LINES = _struct(("line_no", _L), ("gateway_id", _S), ("line", _S))
+# What a streaming job has read after each micro-batch, and a past shot with its outcome.
+JOB_PROGRESS = _struct(("progress_id", _L), ("consumer", _S), ("batch_id", _L), ("read_to", _TS), ("committed_at", _TS))
+SHOT_HISTORY = _struct(("shot_id", _L), ("taken_at", _TS), ("x", _D), ("y", _D), ("body_part", _S), ("goal_type", _S),
+                       ("outcome", _S))
 
 TABLES: dict[str, T.StructType] = {
     "match_events": MATCH_EVENT,
@@ -71,4 +75,6 @@ TABLES: dict[str, T.StructType] = {
     "socket_log": SOCKET_LOG,
     "processing_log": PROCESSING_LOG,
     "outbox_lines": OUTBOX_LINES,
+    "job_progress": JOB_PROGRESS,
+    "shot_history": SHOT_HISTORY,
 }
