@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.operators.feed import client_events
 from pitchside.operators.sockets import intervals, missed_on_reconnect, recipients_per_event
 from pitchside.sources.tables import Tables
 
@@ -86,3 +87,27 @@ def socket_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = replays.groupBy("match_id").agg(F.count(F.lit(1)).alias("reconnects"), F.sum("missed").alias("replayed"))
     return (a.join(b, "match_id", "full").join(c, "match_id", "full")
             .fillna(0, ["intervals", "clients", "events_broadcast", "deliveries", "reconnects", "replayed"]))
+
+
+def client_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client and match, how many events it got live and after reconnecting, each event once.
+    ``operators.feed.messages`` gives the messages themselves."""
+    t = Tables(spark, tables_dir)
+    return client_events(t.socket_log, t.match_events).groupBy("client_id", "match_id").agg(
+        F.count_if("replayed").alias("replayed"), F.count_if(~F.col("replayed")).alias("live"),
+        F.min("sequence_number").alias("first_sequence"), F.max("sequence_number").alias("last_sequence"))
+
+
+CLIENT_FEED_SQL = f"""
+WITH i AS ({SUBSCRIPTION_INTERVALS_SQL}),
+e AS (SELECT DISTINCT ON (event_id) event_id, match_id, sequence_number, published_at FROM match_events WHERE published_at IS NOT NULL),
+r AS (SELECT DISTINCT client_id, match_id, "at", last_sequence FROM socket_log
+      WHERE action = 'connect' AND last_sequence IS NOT NULL AND match_id IS NOT NULL),
+s AS (SELECT i.client_id, e.*, 0 AS replayed FROM e JOIN i ON i.match_id = e.match_id AND i.start_at <= e.published_at
+        AND (i.end_at IS NULL OR e.published_at < i.end_at)
+      UNION ALL SELECT r.client_id, e.*, 1 FROM e JOIN r ON r.match_id = e.match_id AND e.sequence_number > r.last_sequence
+        AND e.published_at <= r.at),
+once AS (SELECT client_id, match_id, event_id, sequence_number, max(replayed) AS replayed FROM s GROUP BY ALL)
+SELECT client_id, match_id, count(*) FILTER (WHERE replayed = 1) AS replayed, count(*) FILTER (WHERE replayed = 0) AS live,
+  min(sequence_number) AS first_sequence, max(sequence_number) AS last_sequence FROM once GROUP BY ALL
+"""
