@@ -3,9 +3,8 @@
 Each function takes a streaming DataFrame of canonical match events (or feed
 signals) read with the declared schema and returns a streaming DataFrame.
 Keyed state lives in the query's checkpoint, so a restarted query continues
-where it stopped. Within a micro-batch rows are applied in the same order as
-the batch job; across micro-batches they are applied as they arrive, so a
-stream equals its batch twin when files arrive in that order.
+where it stopped. The state of a match, its minute statistics and the content
+deduplication come out the same in whatever order files arrive.
 
 No watermark drops rows from the match-state operators: late goals still count.
 """
@@ -35,62 +34,78 @@ def _flat(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- match state
 MATCH_STATE_OUT = ("match_id string, event_id string, event_type string, occurred_at timestamp, sequence_number int, "
                    "side string, player_id string, home_score int, away_score int, period string, match_minute int")
-MATCH_STATE_STATE = "home int, away int, period string, minute int, events long, last_seq int, seen array<string>"
+# The events that change a match's state, each with its place in match order, and all ids seen.
+MATCH_STATE_STATE = ("marks array<struct<unnumbered: boolean, seq: int, occ: long, id: string, home: int, away: int, "
+                     "period: string, minute: int>>, seen array<string>")
 
 
 def _match_state_fn(key, batches, state):
-    if state.exists:
-        home, away, period, minute, events, last_seq, seen = state.get
-        seen = set(seen or [])
-    else:
-        home, away, period, minute, events, last_seq, seen = 0, 0, R.INITIAL_PERIOD, 0, 0, None, set()
+    marks, seen = (state.get[0], set(state.get[1])) if state.exists else ([], set())
+    marks = {tuple(m)[:4]: tuple(m)[4:] for m in marks}
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["_rec", "event_id"]).drop_duplicates("event_id")
-    pdf = pdf[~pdf["event_id"].isin(seen)]
-    pdf = pdf.assign(_seqnull=pdf["sequence_number"].isna()).sort_values(["_seqnull", "sequence_number", "_occ", "event_id"])
-    out = []
-    for r in pdf.itertuples(index=False):
+    pdf = pdf[~pdf["event_id"].isin(seen)].rename(columns={"_occ": "occ"})
+    new = {}
+    for r in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False):
+        place = r.sequence_number is None, int(r.sequence_number or 0), int(r.occ), r.event_id
+        new[place] = r
         delta = 1 if r.event_type == "GOAL_SCORED" else -1 if r.event_type == "GOAL_DISALLOWED" else 0
-        if r.side == "HOME":
-            home = max(0, home + delta)
-        elif r.side == "AWAY":
-            away = max(0, away + delta)
-        period = R.PERIOD_AFTER.get(r.event_type, period)
-        if r.minute_in is not None and not pd.isna(r.minute_in):
-            minute = int(r.minute_in)
-        events += 1
-        if r.sequence_number is not None and not pd.isna(r.sequence_number):
-            last_seq = int(r.sequence_number) if last_seq is None else max(last_seq, int(r.sequence_number))
+        change = (delta if r.side == "HOME" else 0, delta if r.side == "AWAY" else 0, R.PERIOD_AFTER.get(r.event_type),
+                  None if r.minute_in is None else int(r.minute_in))
+        if change != (0, 0, None, None):
+            marks[place] = change
         seen.add(r.event_id)
-        out.append((key[0], r.event_id, r.event_type, r.occurred_at,
-                    None if pd.isna(r.sequence_number) else int(r.sequence_number),
-                    r.side, r.player_id, home, away, period, minute))
-    state.update((home, away, period, minute, events, last_seq, sorted(seen)))
+    # Walk the match in its own order, whatever order the events came in.
+    out, (home, away, period, minute) = [], (0, 0, R.INITIAL_PERIOD, 0)
+    for place in sorted(marks.keys() | new.keys()):
+        to_home, to_away, starts, at = marks.get(place, (0, 0, None, None))
+        home, away = max(0, home + to_home), max(0, away + to_away)
+        period, minute = starts or period, minute if at is None else at
+        if place in new:
+            r = new[place]
+            out.append((key[0], r.event_id, r.event_type, r.occurred_at, None if place[0] else place[1], r.side, r.player_id,
+                        home, away, period, minute))
+    state.update(([(*place, *change) for place, change in marks.items()], sorted(seen)))
     yield pd.DataFrame(out, columns=[c.split(" ")[0] for c in MATCH_STATE_OUT.split(", ")])
 
 
 def match_state_stream(events: DataFrame) -> DataFrame:
-    """Per event, the match's score, period and minute after it, kept in state
-    per match across micro-batches; repeated deliveries are applied once."""
+    """Per event, the match's score, period and minute after it in match order, from all
+    events that have arrived by then; repeated deliveries are applied once. A row that has
+    left is not corrected: ``live_state_stream`` has the state that late events change."""
     return _flat(events).groupBy("match_id").applyInPandasWithState(
         _match_state_fn, MATCH_STATE_OUT, MATCH_STATE_STATE, "append", _NO_TIMEOUT)
 
 
-LIVE_OUT = "match_id string, home_score int, away_score int, period string, minute int, events long, last_sequence int"
+def match_state(events: DataFrame) -> DataFrame:
+    """State of every match after all its events, each of which must occur once.
+
+    All parts are sums, maxima, or the few goals of a match put in order at the end, so the
+    order in which events arrive makes no difference and a stream can keep them up to date.
+    """
+    e = _flat(events)
+    place = F.struct(F.col("sequence_number").isNull(), "sequence_number", "_occ", "event_id")
+    period = R.period_after(F.col("event_type"))
+    delta = F.when(F.col("event_type") == "GOAL_SCORED", 1).when(F.col("event_type") == "GOAL_DISALLOWED", -1)
+    goal = F.when(delta.isNotNull() & F.col("side").isNotNull(), F.struct(place.alias("place"), "side", delta.alias("delta")))
 
+    def score(side: str):
+        return F.aggregate(F.filter(F.array_sort("goals"), lambda g: g["side"] == side), F.lit(0),
+                           lambda total, g: F.greatest(F.lit(0), total + g["delta"]))
 
-def _live_fn(key, batches, state):
-    for _ in _match_state_fn(key, batches, state):
-        pass
-    home, away, period, minute, events, last_seq, _ = state.get
-    yield pd.DataFrame([(key[0], home, away, period, minute, events, last_seq)],
-                       columns=[c.split(" ")[0] for c in LIVE_OUT.split(", ")])
+    return e.groupBy("match_id").agg(
+        F.collect_list(goal).alias("goals"), F.max_by(period, F.when(period.isNotNull(), place)).alias("period"),
+        F.max_by("minute_in", F.when(F.col("minute_in").isNotNull(), place)).alias("minute"),
+        F.count("*").alias("events"), F.max("sequence_number").alias("last_sequence")).select(
+        "match_id", score("HOME").alias("home_score"), score("AWAY").alias("away_score"),
+        F.coalesce("period", F.lit(R.INITIAL_PERIOD)).alias("period"), F.coalesce("minute", F.lit(0)).alias("minute"),
+        "events", "last_sequence")
 
 
 def live_state_stream(events: DataFrame) -> DataFrame:
-    """Current state of every match, one updated row per match per micro-batch."""
-    return _flat(events).groupBy("match_id").applyInPandasWithState(
-        _live_fn, LIVE_OUT, MATCH_STATE_STATE, "update", _NO_TIMEOUT)
+    """Current state of every match, one updated row per changed match and micro-batch
+    (output mode update). No watermark drops late events; copies of an event count once."""
+    return match_state(events.dropDuplicates(["match_id", "event_id"]))
 
 
 # ---------------------------------------------------------------- arrival numbering
@@ -170,14 +185,18 @@ def cumulative_xg_stream(events: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- one-minute windows
-def minute_stats_stream(events: DataFrame, watermark: str = "5 seconds") -> DataFrame:
-    """One-minute tumbling statistics per match, emitted once the event-time
-    watermark (5 s behind the latest event) passes the window's end. Rows behind
-    the watermark are left out of closed windows (they still count in state
-    operators)."""
+def minute_stats_stream(events: DataFrame, watermark: str | None = "5 seconds") -> DataFrame:
+    """One-minute tumbling statistics per match.
+
+    With a watermark, a window is emitted once the latest event of the whole stream is so
+    far past its end, and rows behind the watermark are left out. That suits a topic in
+    order of time. Where one match may be read long after another, pass None: every event
+    counts, and each micro-batch has the new totals of the windows it changed (output mode
+    update; ``sinks.newest`` picks the last of each)."""
     v = J.parse("data")
-    e = (events.withWatermark("occurred_at", watermark)
-         .dropDuplicatesWithinWatermark(["event_id"])
+    once = (events.dropDuplicates(["event_id"]) if watermark is None
+            else events.withWatermark("occurred_at", watermark).dropDuplicatesWithinWatermark(["event_id"]))
+    e = (once
          .withColumn("side", J.side(v)).withColumn("_xg", J.number(v, "$.expected_goals")))
     et, sd = F.col("event_type"), F.col("side")
     agg = e.groupBy("match_id", F.window("occurred_at", "1 minute").alias("w")).agg(
