@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitchside.functions import json as J
 from pitchside.functions import rules as R
+from pitchside.streaming.correlate import WATERMARK_KEY
 
 _NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
@@ -130,30 +131,49 @@ def sequence_stream(events: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- TTL dedup
 DEDUP_OUT = "event_id string, match_id string, received_at timestamp, idempotency_key string"
+DEDUP_ROW = ["rec_us", "event_id", "unpublished", "pub_us", "match_id"]
+DEDUP_STATE = ("last long, waiting array<struct<rec_us: long, event_id: string, unpublished: boolean, pub_us: long, "
+               "match_id: string>>")
 
 
 def _dedup_fn(key, batches, state):
-    last = state.get[0] if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.assign(pub_null=pdf["pub_us"].isna()).sort_values(["rec_us", "event_id", "pub_null", "pub_us"])
-    keep = []
-    for r in pdf.itertuples(index=False):
-        if last is None or r.rec_us - last >= R.DEDUP_TTL_SECONDS * 1_000_000:
-            last = int(r.rec_us)
-            keep.append((r.event_id, r.match_id, r.received_at, key[0]))
-    state.update((last,))
+    last, waiting = (state.get[0], [tuple(w) for w in state.get[1]]) if state.exists else (None, [])
+    if not state.hasTimedOut:
+        for pdf in batches:
+            waiting += pdf[DEDUP_ROW].itertuples(index=False, name=None)
+    now, keep, held = state.getCurrentWatermarkMs() * 1000, [], []
+    for row in sorted(waiting):
+        if row[0] >= now:
+            held.append(row)
+        elif last is None or row[0] - last >= R.DEDUP_TTL_SECONDS * 1_000_000:
+            last = int(row[0])
+            keep.append((row[1], row[4], pd.Timestamp(last, unit="us"), key[0]))
+    state.update((last, held))
+    if held:
+        state.setTimeoutTimestamp(max(int(held[0][0]) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(keep, columns=["event_id", "match_id", "received_at", "idempotency_key"])
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """Content deduplication with one stored timestamp per idempotency key
-    (the last kept arrival); rows without a key pass straight through."""
-    e = events.select("event_id", "match_id", "received_at", F.col("metadata.idempotency_key").alias("idempotency_key"),
-                      F.unix_micros("received_at").alias("rec_us"), F.unix_micros("published_at").alias("pub_us"))
-    keyed = e.filter(F.col("idempotency_key").isNotNull() & (F.col("idempotency_key") != ""))
-    kept = keyed.groupBy("idempotency_key").applyInPandasWithState(_dedup_fn, DEDUP_OUT, "last long", "append", _NO_TIMEOUT)
-    keyless = (e.filter(F.col("idempotency_key").isNull() | (F.col("idempotency_key") == ""))
-               .select("event_id", "match_id", "received_at", "idempotency_key"))
+def dedup_stream(events: DataFrame, watermark: str = "0 seconds") -> DataFrame:
+    """Content deduplication with the last kept arrival of each idempotency key in state.
+
+    Rows wait until the stream is ``watermark`` past their arrival and are then judged in
+    order of arrival, so files may come that far out of order. A row that comes later still
+    is judged at once; it counts as a repeat of a later one already kept. Rows without a key
+    pass straight through.
+    """
+    e = events.withWatermark("received_at", watermark)
+    # The timers need an event-time column; an empty one keeps Spark from dropping late rows.
+    clock = F.lit(None).cast("timestamp").alias("clock", metadata={WATERMARK_KEY: 0})
+    has_key = F.coalesce(F.col("metadata.idempotency_key"), F.lit("")) != ""
+    keyed = e.filter(has_key).select(
+        F.col("metadata.idempotency_key").alias("idempotency_key"), F.unix_micros("received_at").alias("rec_us"), "event_id",
+        F.col("published_at").isNull().alias("unpublished"), F.coalesce(F.unix_micros("published_at"), F.lit(0)).alias("pub_us"),
+        "match_id", clock)
+    kept = keyed.groupBy("idempotency_key").applyInPandasWithState(
+        _dedup_fn, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    keyless = e.filter(~has_key).select("event_id", "match_id", F.timestamp_micros(F.unix_micros("received_at")).alias("received_at"),
+                                        F.col("metadata.idempotency_key").alias("idempotency_key"))
     return kept.unionByName(keyless)
 
 
