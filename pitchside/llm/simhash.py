@@ -78,9 +78,13 @@ def near_fingerprints(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     changes = F.expr(f"explode(array({', '.join(f'{c}L' for c in CHANGES)}))").alias("change")
     tried = (blocks(queries, "q0", "q1").select("q0", "q1", "place", changes)
              .select("q0", "q1", F.col("place").bitwiseXOR(F.col("change")).alias("place")))
+    # A pair can meet in several blocks; only the first of them counts.
+    alike = " ".join(f"WHEN bit_count(({block.format('q0', 'q1')}) ^ ({block.format('f0', 'f1')})) <= {RADIUS // len(BLOCKS)} THEN {k}"
+                     for k, block in enumerate(BLOCKS))
+    first = F.expr(f"CASE {alike} END = shiftright(place, {BLOCK_BITS})")
     # Probes grow far beyond the size that is known when the join is planned, so they are shuffled.
     return (tried.hint("merge").join(blocks(corpus, "f0", "f1"), "place")
-            .filter(distance("q0", "q1", "f0", "f1") <= RADIUS).select("q0", "q1", "f0", "f1").distinct())
+            .filter((distance("q0", "q1", "f0", "f1") <= RADIUS) & first).select("q0", "q1", "f0", "f1"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
