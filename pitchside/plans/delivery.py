@@ -3,10 +3,13 @@ alert flags, invalid-token cleanup and pitch-to-phone latency."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from zoneinfo import available_timezones
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.quantiles import exact_percentiles
+from pitchside.sources.published import replace
 from pitchside.sources.tables import Tables
 
 MAX_ATTEMPTS = 3
@@ -107,20 +110,59 @@ WHERE token NOT IN (SELECT token FROM delivery_attempts WHERE error IN ('INVALID
 """
 
 
-def apply_token_cleanup(spark: SparkSession, device_table: str, attempts: DataFrame) -> DataFrame:
-    """Merge the deletions into a stored device table (a folder of Parquet).
+def apply_token_cleanup(spark: SparkSession, name: str, attempts: DataFrame, folder: str) -> int:
+    """Delete invalid tokens from the stored device table ``name`` (see ``sources.published``).
+
+    The cleaned registry becomes the table's new version in ``folder``. Returns the number of
+    rows deleted; without any, as in a rerun, the table stays as it is."""
+    devices = spark.table(name)
+    cleaned = valid_devices(devices, attempts)
+    deleted = devices.count() - cleaned.count()
+    if deleted:
+        replace(spark, name, cleaned, folder)
+    return deleted
+
+
+# ---------------------------------------------------------------- pushes by local hour
+DEFAULT_TIMEZONE = "Europe/Paris"
+TIMEZONES = sorted(available_timezones() - {"Factory", "localtime"})
+
 
-    The cleaned registry is written as a new version beside the old one and the
-    table is read back from it; rerunning with the same attempts changes nothing
-    because the invalid tokens are already gone.
-    """
-    import uuid
+def local_hours(attempts: DataFrame, devices: DataFrame, users: DataFrame) -> DataFrame:
+    """Delivered pushes and users reached per time zone and hour of the user's own clock.
 
-    current = spark.read.parquet(device_table)
-    cleaned = valid_devices(current, attempts)
-    target = f"{device_table.rstrip('/')}_v{uuid.uuid4().hex[:8]}"
-    cleaned.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    A push went to whoever had registered its token last by then (ties: the smallest user id).
+    Pushes to tokens that nobody had registered are left out. Users without a known zone are
+    taken to be in ``DEFAULT_TIMEZONE``."""
+    registered = devices.select("token", F.col("registered_at").alias("at"), "user_id", F.lit(None).cast("timestamp").alias("attempted_at")).distinct()
+    pushed = attempts.filter("ok").dropDuplicates().select("token", F.col("attempted_at").alias("at"), F.lit(None).cast("string").alias("user_id"), "attempted_at")
+    by_time = Window.partitionBy("token").orderBy("at", F.col("attempted_at").asc_nulls_first(), F.col("user_id").desc())
+    owner = F.last("user_id", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    received = (registered.union(pushed).withColumn("owner", owner).filter("attempted_at IS NOT NULL AND owner IS NOT NULL")
+                .select(F.col("owner").alias("user_id"), "attempted_at"))
+    zone = F.when(F.col("timezone").isin(*TIMEZONES), F.col("timezone"))
+    placed = received.join(users.select("user_id", zone.alias("timezone")), "user_id", "left").select(
+        "user_id", F.coalesce("timezone", F.lit(DEFAULT_TIMEZONE)).alias("timezone"), "attempted_at")
+    return placed.groupBy("timezone", F.hour(F.from_utc_timestamp("attempted_at", F.col("timezone"))).alias("local_hour")).agg(
+        F.count("*").alias("pushes"), F.count_distinct("user_id").alias("users"))
+
+
+def pushes_by_local_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return local_hours(t.delivery_attempts, t.devices, t.user_preferences)
+
+
+PUSHES_BY_LOCAL_HOUR_SQL = """
+WITH a AS (SELECT DISTINCT * FROM delivery_attempts WHERE ok),
+n AS (SELECT row_number() OVER () AS id, token, attempted_at FROM a),
+o AS (SELECT n.id, n.attempted_at, arg_max(d.user_id, d.registered_at) AS any_user, max(d.registered_at) AS at, n.token
+      FROM n JOIN devices d ON d.token = n.token AND d.registered_at <= n.attempted_at GROUP BY ALL),
+u AS (SELECT o.id, o.attempted_at, min(d.user_id) AS user_id FROM o JOIN devices d ON d.token = o.token AND d.registered_at = o.at GROUP BY ALL),
+z AS (SELECT u.*, coalesce(t.name, 'Europe/Paris') AS timezone FROM u LEFT JOIN user_preferences p USING (user_id)
+      LEFT JOIN (SELECT DISTINCT name FROM pg_timezone_names()) t ON t.name = p.timezone)
+SELECT timezone, CAST(hour(timezone(timezone, CAST(attempted_at AS TIMESTAMPTZ))) AS INTEGER) AS local_hour, count(*) AS pushes,
+  count(DISTINCT user_id) AS users FROM z GROUP BY ALL
+"""
 
 
 def pitch_to_phone(events: DataFrame, attempts: DataFrame) -> DataFrame:

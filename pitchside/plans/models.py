@@ -8,17 +8,19 @@ both and held-out accuracy measures generalisation to unseen matches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions import json as J
-from pitchside.operators.events import distinct_events, first_copy, running_match_state
+from pitchside.operators.events import first_copy, running_match_state
 from pitchside.operators.running import Scan
+from pitchside.session import checkpoint_root
 from pitchside.sources.tables import Tables
 
 HELD_OUT_PERCENT = 20
@@ -73,40 +75,70 @@ def win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- expected goals
 SHOT_TYPES = ("GOAL_SCORED", "PENALTY_MISSED")
-
-
-def shots(events: DataFrame) -> DataFrame:
-    """Shots with their geometry (distance and angle to the nearer goal mouth on
-    the 0-100 pitch), body part, goal type and the feed's own xG."""
-    v = J.parse("data")
-    ev = (distinct_events(events).filter(F.col("event_type").isin(*SHOT_TYPES))
-          .withColumn("x", J.number(v, "$.coordinates.x")).withColumn("y", J.number(v, "$.coordinates.y"))
-          .withColumn("body_part", F.coalesce(J.string(v, "$.body_part"), F.lit("UNKNOWN")))
-          .withColumn("goal_type", F.coalesce(J.string(v, "$.goal_type"),
-                                              F.when(F.col("event_type") == "PENALTY_MISSED", "PENALTY"),
-                                              F.lit("UNKNOWN")))
-          .withColumn("provider_xg", J.number(v, "$.expected_goals")))
-    # A shot without coordinates is scored as one from a usual place.
-    dx = F.coalesce(F.least(F.col("x"), F.lit(100.0) - F.col("x")), F.lit(12.0))
-    dy = F.coalesce(F.abs(F.col("y") - F.lit(50.0)), F.lit(8.0))
-    return (ev.withColumn("distance", F.sqrt(dx * dx + dy * dy))
-            .withColumn("angle", F.atan2(dy, dx + F.lit(1e-6))))
-
-
-def expected_goals(events: DataFrame) -> DataFrame:
-    """A linear xG model fitted to the feed's xG from shot geometry, body part and
-    goal type, then applied to every shot."""
-    s = split_by_match(shots(events))
-    stages = [StringIndexer(inputCols=["body_part", "goal_type"], outputCols=["_bp", "_gt"], handleInvalid="keep"),
-              OneHotEncoder(inputCols=["_bp", "_gt"], outputCols=["_bpv", "_gtv"], handleInvalid="keep"),
-              VectorAssembler(inputCols=["distance", "angle", "_bpv", "_gtv"], outputCol="features"),
-              LinearRegression(featuresCol="features", labelCol="provider_xg", regParam=0.01)]
-    train = s.filter((F.col("split") == "train") & F.col("provider_xg").isNotNull())
-    model = Pipeline(stages=stages).fit(train)
-    out = model.transform(s)
-    return out.select("event_id", "match_id", "event_type", "x", "y", "body_part", "goal_type", "provider_xg",
-                      F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction"))).alias("model_xg"), "split")
+FOLDS = 4
+GOAL_WIDTH = 11.0  # of the pitch's 100 units
+BODY_PARTS = ("head", "other")
+GOAL_TYPES = ("penalty", "free_kick", "corner", "header")
+SURE = 1e-6
+
+
+def event_shots(events: DataFrame) -> DataFrame:
+    """(shot_id, x, y, body_part, goal_type) of every goal and missed penalty. Events do not
+    say which way a side plays, so a shot counts towards the nearer goal."""
+    ev, v = J.with_parsed(events.filter(F.col("event_type").isin(*SHOT_TYPES)).select("event_id", "event_type", "data")
+                          .dropDuplicates(["event_id"]), "data", "_payload")
+    x = J.number(v, "$.coordinates.x")
+    return ev.select(F.col("event_id").alias("shot_id"), F.greatest(x, 100 - x).alias("x"), J.number(v, "$.coordinates.y").alias("y"),
+                     J.string(v, "$.body_part").alias("body_part"),
+                     F.when(F.col("event_type") == "PENALTY_MISSED", "PENALTY").otherwise(J.string(v, "$.goal_type")).alias("goal_type"))
+
+
+def shot_features(shots: DataFrame) -> DataFrame:
+    """Add what the model looks at: distance and visible angle of the goal, body part and kind
+    of shot. Missing or unknown values have a mark of their own or none at all."""
+    known = F.col("x").isNotNull() & F.col("y").isNotNull()
+    dx, dy = 100 - F.col("x"), F.abs(F.col("y") - 50)
+    distance = F.sqrt(dx * dx + dy * dy)
+    angle = F.atan2(GOAL_WIDTH * dx, dx * dx + dy * dy - GOAL_WIDTH ** 2 / 4)
+    out = shots.withColumns({"_distance": F.when(known, distance / 10).otherwise(0.0), "_log": F.when(known, F.log1p(distance)).otherwise(0.0),
+                             "_angle": F.when(known, angle).otherwise(0.0), "_nowhere": (~known).cast("double")})
+    kinds = {f"_{column}_{value}": F.coalesce((F.lower(column) == value).cast("double"), F.lit(0.0))
+             for column, values in (("body_part", BODY_PARTS), ("goal_type", GOAL_TYPES)) for value in values}
+    names = ["_distance", "_log", "_angle", "_nowhere", *kinds]
+    return VectorAssembler(inputCols=names, outputCol="features").transform(out.withColumns(kinds)).drop(*names)
+
+
+def fit_expected_goals(history: DataFrame) -> LogisticRegressionModel:
+    """The chance of a goal, learned from past shots with their outcome. Save it with
+    ``model.write().save(path)`` and score new shots with ``expected_goals`` after loading it."""
+    labelled = shot_features(history).select("features", (F.col("outcome") == "GOAL").cast("double").alias("label"))
+    # One made-up goal and miss from nowhere keep the model defined for a history without either.
+    anchor = shot_features(history.sparkSession.createDataFrame([(0.0,), (1.0,)], "label double").select(
+        "label", *[F.lit(None).cast(t).alias(c) for c, t in (("x", "double"), ("y", "double"), ("body_part", "string"), ("goal_type", "string"))]))
+    return LogisticRegression(maxIter=50, regParam=1e-4).fit(labelled.union(anchor.select("features", "label")))
+
+
+def expected_goals(shots: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """``shots`` with ``xg``, strictly between 0 and 1."""
+    chance = vector_to_array(F.col("probability"))[1]
+    scored = model.transform(shot_features(shots))
+    return scored.select(*shots.columns, F.greatest(F.lit(SURE), F.least(F.lit(1 - SURE), chance)).alias("xg"))
 
 
 def expected_goals_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return expected_goals(Tables(spark, tables_dir).match_events)
+    """Expected goals of every past shot and of every shot in the match events.
+
+    Past shots fall into ``FOLDS`` parts by a hash of their id, and each part is scored by a
+    model fitted to the others. Match shots are scored by a model of the whole history, which
+    is stored below ``spark.checkpoint.dir``."""
+    t = Tables(spark, tables_dir)
+    history = t.shot_history.dropDuplicates(["shot_id"]).withColumn("fold", F.pmod(F.xxhash64("shot_id"), F.lit(FOLDS)))
+    parts = [expected_goals(history.filter(F.col("fold") == k), fit_expected_goals(history.filter(F.col("fold") != k)))
+             .select(F.lit("history").alias("origin"), F.col("shot_id").cast("string").alias("shot_id"), "xg") for k in range(FOLDS)]
+    path = f"{checkpoint_root(spark)}/expected-goals-{uuid.uuid4().hex}"
+    fit_expected_goals(history).write().save(path)
+    played = expected_goals(event_shots(t.match_events), LogisticRegressionModel.load(path))
+    result = played.select(F.lit("event").alias("origin"), "shot_id", "xg")
+    for part in parts:
+        result = part.union(result)
+    return result

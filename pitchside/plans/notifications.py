@@ -121,17 +121,21 @@ def template_variables(events: DataFrame, matches: DataFrame) -> tuple[DataFrame
     return ev, variables
 
 
-def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rendered(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Title and body of each notifiable event in fr, en, ar and de."""
-    t = Tables(spark, tables_dir)
-    ev, variables = template_variables(t.match_events, t.matches)
+    ev, variables = template_variables(events, matches)
     out = render(ev.dropDuplicates(["event_id"]), variables)
     return out.select("event_id", "language", "template_language", "templated", "complete", "title", "body")
 
 
-def split_rendered(rendered: DataFrame) -> tuple[DataFrame, DataFrame]:
+def render_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rendered(t.match_events, t.matches)
+
+
+def split_rendered(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(complete messages, incomplete ones for the dead-letter table)."""
-    return rendered.filter(F.col("complete")), rendered.filter(~F.col("complete"))
+    return messages.filter(F.col("complete")), messages.filter(~F.col("complete"))
 
 
 def device_batches(spark: SparkSession, tables_dir: str, team_id: str = "tm00000000") -> DataFrame:

@@ -1,8 +1,10 @@
 """Learned models are checked on matches they were not trained on."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from pitchside.plans.models import expected_goals_model, win_probability
+from pitchside.plans.models import expected_goals, expected_goals_model, fit_expected_goals, win_probability
+from pitchside.sources.tables import Tables
 
 
 def test_win_probability_beats_base_rates_on_held_out_matches(spark, small_dir):
@@ -18,13 +20,27 @@ def test_win_probability_beats_base_rates_on_held_out_matches(spark, small_dir):
     assert model_loss < base_loss
 
 
-def test_expected_goals_model_on_held_out_shots(spark, small_dir):
-    pdf = expected_goals_model(spark, small_dir).toPandas()
-    assert pdf["model_xg"].between(0, 1).all()
-    test = pdf[(pdf.split == "test") & pdf.provider_xg.notna()]
-    train = pdf[(pdf.split == "train") & pdf.provider_xg.notna()]
-    rmse = np.sqrt(np.mean((test.model_xg - test.provider_xg) ** 2))
-    base = np.sqrt(np.mean((train.provider_xg.mean() - test.provider_xg) ** 2))
-    # The feed's xG in these tables barely depends on shot geometry, so the
-    # model must at least not do worse than predicting the training mean.
-    assert rmse <= base * 1.05
+def _log_loss(goal, xg):
+    return -F.avg(F.log(F.when(goal, xg).otherwise(1 - xg)))
+
+
+def test_expected_goals_beat_the_overall_share(spark, small_dir):
+    rows = expected_goals_model(spark, small_dir)
+    history = Tables(spark, small_dir).shot_history.select(F.col("shot_id").cast("string"), (F.col("outcome") == "GOAL").alias("goal"))
+    scored = rows.filter("origin = 'history'").join(history, "shot_id")
+    n, share = scored.agg(F.count("*"), F.avg(F.col("goal").cast("int"))).first()
+    assert n == history.count() >= 1000
+    loss, base = scored.agg(_log_loss(F.col("goal"), F.col("xg")), _log_loss(F.col("goal"), F.lit(share))).first()
+    assert loss <= 0.9 * base
+    assert rows.filter("xg > 0 AND xg < 1").count() == rows.count() == rows.select("origin", "shot_id").distinct().count()
+    events = Tables(spark, small_dir).match_events.filter("event_type IN ('GOAL_SCORED', 'PENALTY_MISSED')")
+    assert rows.filter("origin = 'event'").count() == events.select("event_id").distinct().count()
+
+
+def test_expected_goals_of_odd_shots(spark):
+    """Made-up shots: missing and unknown values, and a history without any goal."""
+    schema = "shot_id long, x double, y double, body_part string, goal_type string, outcome string"
+    shots = spark.createDataFrame([(1, None, None, None, None, "SAVED"), (2, 100.0, 50.0, "Knee", "?", "SAVED")], schema)
+    for history in (shots, shots.limit(0)):
+        scored = expected_goals(shots, fit_expected_goals(history)).collect()
+        assert len(scored) == 2 and all(0 < r.xg < 1 for r in scored)

@@ -1,6 +1,7 @@
 """Stored tables: warehouse appends and pruned reads, retention rewrites, the
 event store's idempotent loads and in-place token cleanup."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pitchside.plans.delivery import apply_token_cleanup, valid_devices
 from pitchside.plans.monitoring import append_stage_latency, stage_latency_rows
 from pitchside.plans.serving import events_in_range, events_in_range_stored
-from pitchside.plans.store import append_warehouse, load_event_store, sweep_partitions, warehouse_rows
+from pitchside.plans.store import append_warehouse, load_event_store, sweep_table, warehouse_rows
+from pitchside.sources.published import point, replace
 from pitchside.sources.tables import Tables
 
 
@@ -28,24 +30,35 @@ def test_warehouse_append_and_pruned_range(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_retention_rewrite_keeps_recent_rows(spark, small_dir, scratch_dir):
-    import datetime as dt
+def _name(scratch_dir, table):
+    return f"{table}_{os.path.basename(scratch_dir).replace('-', '_')}"
+
+
+def test_retention_shows_under_the_tables_own_name(spark, small_dir, scratch_dir):
     t = Tables(spark, small_dir)
-    path = os.path.join(scratch_dir, "warehouse")
+    path, name = os.path.join(scratch_dir, "warehouse"), _name(scratch_dir, "warehouse")
     append_warehouse(warehouse_rows(t.match_events), path)
-    as_of = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    kept = sweep_partitions(spark, path, 90, as_of)
+    point(spark, name, path)
+    assert spark.table(name).count() == t.match_events.count()
     cutoff = dt.date(2026, 3, 1) - dt.timedelta(days=90)
     expect = t.match_events.filter(F.to_date("occurred_at") > F.lit(cutoff)).count()
-    assert kept.count() == expect
+    for _ in range(2):
+        sweep_table(spark, name, path, "warm", dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
+        assert 0 < spark.table(name).count() == expect
+    plan = spark.table(name)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(occurred_month" in plan
 
 
 def test_latency_table_holds_each_stage_once_and_expires(spark, tiny_dir, scratch_dir):
-    events, path = Tables(spark, tiny_dir).match_events, os.path.join(scratch_dir, "latency")
-    append_stage_latency(events, path)
+    events, path, name = Tables(spark, tiny_dir).match_events, os.path.join(scratch_dir, "latency"), _name(scratch_dir, "latency")
+    half = F.xxhash64("event_id") % 2 == 0
+    append_stage_latency(spark, events.filter(half), path)
+    append_stage_latency(spark, events, path)
+    assert append_stage_latency(spark, events.limit(50), path) == 0
     stored = spark.read.parquet(path)
     assert stored.select("event_id", "stage").distinct().count() == stored.count() == stage_latency_rows(events).count() > 0
-    assert sweep_partitions(spark, path, 30).count() == stored.filter("occurred_date > date'2026-01-30'").count()
+    sweep_table(spark, name, path, "latency")
+    assert spark.table(name).count() == stored.filter("occurred_date > date'2026-01-30'").count()
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
@@ -61,10 +74,11 @@ def test_event_store_rerun_stores_nothing_new(spark, tiny_dir, scratch_dir, sche
     assert spark.read.parquet(rejects).count() == rejected
 
 
-def test_token_cleanup_rerun_changes_nothing(spark, tiny_dir, scratch_dir):
-    t = Tables(spark, tiny_dir)
-    path = os.path.join(scratch_dir, "devices")
-    t.devices.write.parquet(path)
-    once = apply_token_cleanup(spark, path, t.delivery_attempts)
-    twice = valid_devices(once, t.delivery_attempts)
-    assert once.count() == twice.count() == valid_devices(t.devices, t.delivery_attempts).count()
+def test_token_cleanup_changes_the_table_once(spark, tiny_dir, scratch_dir):
+    t, name = Tables(spark, tiny_dir), _name(scratch_dir, "devices")
+    replace(spark, name, t.devices, scratch_dir)
+    wanted = valid_devices(t.devices, t.delivery_attempts).count()
+    assert apply_token_cleanup(spark, name, t.delivery_attempts, scratch_dir) == t.devices.count() - wanted > 0
+    versions = os.listdir(scratch_dir)
+    assert apply_token_cleanup(spark, name, t.delivery_attempts, scratch_dir) == 0
+    assert spark.table(name).count() == wanted and os.listdir(scratch_dir) == versions
