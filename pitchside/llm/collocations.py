@@ -35,6 +35,8 @@ NO_LANGUAGE = "und"
 
 # Bytes of text that a task counts at a time before it passes the sums on.
 CHUNK = 1 << 25
+# Phrases that it writes out at a time.
+SLICE = 1 << 16
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [32, 9])
 COUNTS = "lang string, phrase string, n long"
@@ -46,33 +48,34 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
     starts, ends, rows = word_spans(data, bounds, _IN_WORD)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
     letters = data[_IN_WORD[data]]
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-    words = words.dictionary_encode()
-    codes = words.indices.to_numpy()
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    codes, words = words.indices.to_numpy(), words.dictionary
     del letters, offsets
     # Words stand in one piece if no break and no end of a text lies between them.
-    piece = np.cumsum(_BREAK[data], dtype=np.int32)[starts] + np.repeat(np.arange(len(rows) - 1), np.diff(rows)) if len(starts) else starts
+    piece = (np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))).astype(np.int32)
     langs = langs.dictionary_encode()
     columns = {"lang": np.repeat(langs.indices.to_numpy(), np.diff(rows)), "w0": codes}
-    del data, starts, ends
+    del data, starts, ends, rows
     for k in range(1, LONGEST):
         beyond = np.ones(len(codes), bool)
         beyond[:max(len(codes) - k, 0)] = piece[k:] != piece[:max(len(codes) - k, 0)]
         columns[f"w{k}"] = pa.array(np.roll(codes, -k), mask=beyond)
-    # The edges; a piece's last words are edges cut short.
     keys, flow = list(columns), pa.table(columns).append_column("n", pa.array(np.ones(len(codes), np.int32)))
     del columns, codes, piece, beyond
+    # The edges come first; a piece's last words are edges cut short.
     for size in range(LONGEST, -1, -1):
         # What flows out of a node is the sum of its edges, those cut short behind it included.
         flow = flow.group_by(keys[:size + 1], use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys[:size + 1], "n"])
         whole = flow.filter(pc.is_valid(flow[keys[size]]))
         if size > 1:  # rows that begin alike take less room in the shuffle when they stand together
             whole = whole.take(np.argsort(whole["w0"].to_numpy() * np.int64(1 << 32) + whole["w1"].to_numpy(), kind="stable"))
-        phrase = (pc.binary_join_element_wise(*[words.dictionary.take(whole[k].combine_chunks()) for k in keys[1:size + 1]],
-                                              pa.scalar(" ", pa.large_string()))
-                  if size else pa.array([""] * len(whole), pa.large_string()))
-        yield pa.record_batch([langs.dictionary.take(whole["lang"].combine_chunks()).cast(pa.string()),
-                               phrase.cast(pa.string()), whole["n"].combine_chunks()], ["lang", "phrase", "n"])
+        for start in range(0, len(whole), SLICE):
+            part = whole.slice(start, SLICE).combine_chunks()
+            texts = [words.take(part[k].combine_chunks()) for k in keys[1:size + 1]]
+            phrase = (pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())) if size
+                      else pa.array([""] * len(part), pa.large_string()))
+            yield pa.record_batch([langs.dictionary.take(part["lang"].combine_chunks()).cast(pa.string()),
+                                   phrase.cast(pa.string()), part["n"].combine_chunks()], ["lang", "phrase", "n"])
 
 
 def _flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,17 +83,16 @@ def _flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted():
         both = pa.Table.from_batches(waiting).combine_chunks()
+        waiting.clear()
         for start, end, data, bounds in chunks(both["text"], CHUNK):
-            for counts in _count(both["lang"].combine_chunks()[start:end], data, bounds):
-                for i in range(0, counts.num_rows, 1 << 16):
-                    yield counts.slice(i, 1 << 16)
+            yield from _count(both["lang"].combine_chunks()[start:end], data, bounds)
 
     for batch in batches:
         waiting.append(batch)
         size += batch.nbytes
         if size >= CHUNK:
             yield from counted()
-            waiting, size = [], 0
+            size = 0
     if waiting:
         yield from counted()
 
