@@ -34,7 +34,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 # Bytes of text that a task counts at a time before it passes the sums on.
-CHUNK = 1 << 25
+CHUNK = 3 << 23
 # Phrases that it writes out at a time.
 SLICE = 1 << 16
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
@@ -46,7 +46,9 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
     """Occurrences of all phrases in some texts: (lang, phrase, n), each phrase once."""
     data = LOWER_ASCII[data]
     starts, ends, rows = word_spans(data, bounds, _IN_WORD)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    del ends
     letters = data[_IN_WORD[data]]
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
     codes, words = words.indices.to_numpy(), words.dictionary
@@ -55,17 +57,18 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
     piece = (np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))).astype(np.int32)
     langs = langs.dictionary_encode()
     columns = {"lang": np.repeat(langs.indices.to_numpy(), np.diff(rows)), "w0": codes}
-    del data, starts, ends, rows
+    del data, starts, rows
     for k in range(1, LONGEST):
         beyond = np.ones(len(codes), bool)
         beyond[:max(len(codes) - k, 0)] = piece[k:] != piece[:max(len(codes) - k, 0)]
         columns[f"w{k}"] = pa.array(np.roll(codes, -k), mask=beyond)
-    keys, flow = list(columns), pa.table(columns).append_column("n", pa.array(np.ones(len(codes), np.int32)))
+    keys, flow = list(columns), pa.table(columns)
     del columns, codes, piece, beyond
     # The edges come first; a piece's last words are edges cut short.
     for size in range(LONGEST, -1, -1):
         # What flows out of a node is the sum of its edges, those cut short behind it included.
-        flow = flow.group_by(keys[:size + 1], use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys[:size + 1], "n"])
+        total = [([], "count_all") if size == LONGEST else ("n", "sum")]
+        flow = flow.group_by(keys[:size + 1], use_threads=False).aggregate(total).rename_columns([*keys[:size + 1], "n"])
         whole = flow.filter(pc.is_valid(flow[keys[size]]))
         if size > 1:  # rows that begin alike take less room in the shuffle when they stand together
             whole = whole.take(np.argsort(whole["w0"].to_numpy() * np.int64(1 << 32) + whole["w1"].to_numpy(), kind="stable"))
