@@ -34,16 +34,17 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 # Bytes of text that a task counts at a time before it passes the sums on.
-CHUNK = 3 << 23
+CHUNK = 1 << 24
 # Phrases that it writes out at a time.
 SLICE = 1 << 16
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [32, 9])
-COUNTS = "lang string, phrase string, n long"
+# The language and the phrase, with a tab between them: one short text takes least room in the shuffle.
+COUNTS = "named string, n long"
 
 
 def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Occurrences of all phrases in some texts: (lang, phrase, n), each phrase once."""
+    """Occurrences of all phrases in some texts: (language and phrase, n), each once."""
     data = LOWER_ASCII[data]
     starts, ends, rows = word_spans(data, bounds, _IN_WORD)
     offsets = np.zeros(len(starts) + 1, np.int64)
@@ -77,8 +78,9 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
             texts = [words.take(part[k].combine_chunks()) for k in keys[1:size + 1]]
             phrase = (pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())) if size
                       else pa.array([""] * len(part), pa.large_string()))
-            yield pa.record_batch([langs.dictionary.take(part["lang"].combine_chunks()).cast(pa.string()),
-                                   phrase.cast(pa.string()), part["n"].combine_chunks()], ["lang", "phrase", "n"])
+            lang = langs.dictionary.take(part["lang"].combine_chunks()).cast(pa.large_string())
+            named = pc.binary_join_element_wise(lang, phrase, pa.scalar("\t", pa.large_string()))
+            yield pa.record_batch([named.cast(pa.string()), part["n"].combine_chunks()], ["named", "n"])
 
 
 def _flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +110,9 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # Most phrases are rare and were summed within the task, so summing before the shuffle again would be wasted.
-    counts = (texts.mapInArrow(_flows, COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-              .filter((F.col("f") >= min_count) | (F.col("phrase") == "")))
+    counts = (texts.mapInArrow(_flows, COUNTS).repartition("named").groupBy("named").agg(F.sum("n").alias("f"))
+              .filter((F.col("f") >= min_count) | F.col("named").endswith("\t"))
+              .select(F.regexp_extract("named", r"(?s)^(.*)\t", 1).alias("lang"), F.substring_index("named", "\t", -1).alias("phrase"), "f"))
     return counts.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("size"), "f")
 
 
