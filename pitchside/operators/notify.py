@@ -3,9 +3,9 @@ through, the per-user cap, message text and device batches.
 
 The fan-out never joins events with users directly. A match's audience (fans of
 either club and followers of its competition) is the same for every event of the
-match, so it is built once per match; events then meet audiences per match and
-preference level. Only followers of a single player are matched event by event,
-and a player's followers are few.
+match, so it is built once per match, and each match takes its events to its
+followers per preference level. Only followers of a single player are matched event
+by event, and a player's followers are few.
 """
 
 from __future__ import annotations
@@ -46,22 +46,59 @@ def event_players(v: Column) -> Column:
                                      lambda x: x.isNotNull()))
 
 
+def _held(ids: str, value: Column) -> Column:
+    return F.coalesce(F.array_contains(ids, value), F.lit(False))
+
+
+def match_followers(matches: DataFrame, users: DataFrame, *same: str) -> DataFrame:
+    """Each match with each user who follows either club or its competition, once. Both frames
+    keep their other columns; those named in ``same`` have to be equal as well.
+
+    A user counts through the first of home club, away club and competition that they follow.
+    So repeats are dropped within the join, and the pairs are never shuffled or held.
+    """
+    def ids(column: str, kind: str) -> Column:
+        return F.transform(F.coalesce(column, F.array().cast("array<string>")), lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("id")))
+
+    def key(kind: str, column: str, *before: str) -> Column:
+        earlier = [F.col(c) for c in before] + [F.lit(None).cast("string")] * (2 - len(before))
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"), earlier[0].alias("_first"), earlier[1].alias("_second"))
+
+    follows = (users.withColumn("_f", F.explode(F.array_union(ids("followed_teams", "team"), ids("followed_competitions", "comp"))))
+               .select("*", "_f.*").filter("id IS NOT NULL").drop("_f", "followed_competitions", "followed_players"))
+    keys = matches.withColumn("_k", F.explode(F.array(
+        key("team", "home_team_id"), key("team", "away_team_id", "home_team_id"), key("comp", "competition_id", "home_team_id", "away_team_id"))))
+    keys = keys.select("*", "_k.*").filter("id IS NOT NULL").drop("_k", "home_team_id", "away_team_id", "competition_id")
+    return (follows.join(keys, ["kind", "id", *same])
+            .filter(~_held("followed_teams", F.col("_first")) & ~_held("followed_teams", F.col("_second")))
+            .drop("kind", "id", "_first", "_second", "followed_teams"))
+
+
+MATCH_KEYS = ["match_id", "home_team_id", "away_team_id", "competition_id"]
+
+
+def followers(users: DataFrame, *kept: str) -> DataFrame:
+    """Users with their level class, what they follow and the columns named in ``kept``."""
+    return users.select("user_id", level_class(F.col("notification_level")).alias("level"), "followed_teams",
+                        "followed_competitions", "followed_players", *kept)
+
+
 def match_audience(matches: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct (match_id, user_id, level) for users following either club or the
-    competition of a match. One equi-join on (kind, id) of exploded follows."""
-    follows = (users.select("user_id", level_class(F.col("notification_level")).alias("level"),
-                            F.explode(F.array_union(
-                                F.transform(F.coalesce(F.col("followed_teams"), F.array().cast("array<string>")),
-                                            lambda t: F.struct(F.lit("team").alias("kind"), t.alias("id"))),
-                                F.transform(F.coalesce(F.col("followed_competitions"), F.array().cast("array<string>")),
-                                            lambda c: F.struct(F.lit("comp").alias("kind"), c.alias("id"))))).alias("f"))
-               .select("user_id", "level", "f.kind", "f.id").filter(F.col("id").isNotNull()))
-    keys = (matches.select("match_id", F.explode(F.array(
-        F.struct(F.lit("team").alias("kind"), F.col("home_team_id").alias("id")),
-        F.struct(F.lit("team").alias("kind"), F.col("away_team_id").alias("id")),
-        F.struct(F.lit("comp").alias("kind"), F.col("competition_id").alias("id")))).alias("k"))
-        .select("match_id", "k.kind", "k.id").filter(F.col("id").isNotNull()).distinct())
-    return keys.join(follows, ["kind", "id"]).select("match_id", "user_id", "level").distinct()
+    competition of a match."""
+    return match_followers(matches.select(*MATCH_KEYS), followers(users)).select("match_id", "user_id", "level")
+
+
+def player_audience(events: DataFrame, matches: DataFrame, fans: DataFrame) -> DataFrame:
+    """``events`` with each of the ``followers`` who follow one of their ``players`` but not the
+    match, and whose level lets the event through. Who follows two of the players comes twice."""
+    by_player = fans.withColumn("player_id", F.explode(F.array_distinct("followed_players"))).drop("followed_players")
+    follows_match = (_held("followed_teams", F.col("home_team_id")) | _held("followed_teams", F.col("away_team_id"))
+                     | _held("followed_competitions", F.col("competition_id")))
+    return (events.withColumn("player_id", F.explode("players")).join(matches.select(*MATCH_KEYS), "match_id", "left")
+            .join(by_player, "player_id")
+            .filter(F.array_contains(admitting_levels(F.col("event_type")), F.col("level")) & ~follows_match)
+            .drop("players", "player_id", "followed_teams", "followed_competitions", *MATCH_KEYS[1:]))
 
 
 def player_followers(users: DataFrame) -> DataFrame:
@@ -100,37 +137,37 @@ def language(lang: Column) -> Column:
 
 
 def route(events: DataFrame, matches: DataFrame, users: DataFrame,
-          cap: int = R.NOTIFICATIONS_PER_USER_MATCH) -> DataFrame:
+          cap: int = R.NOTIFICATIONS_PER_USER_MATCH, of_event: tuple = (), of_user: tuple = ()) -> DataFrame:
     """Notifications to send: (user, event) pairs, at most once each and the
-    first ``cap`` per user and match in match order.
+    first ``cap`` per user and match in match order, with the columns of
+    ``events`` and ``users`` that ``of_event`` and ``of_user`` name.
 
     Match followers of one level all receive the same first ``cap`` admitted
-    events of the match, so the cap is applied per (match, level) before the
-    audience is joined; player-only followers are capped per (user, match).
+    events of the match, so each match carries these events to its followers of
+    that level and the notifications come straight out of that join;
+    player-only followers are capped per (user, match).
     ``events`` are first copies (one row per event of a match).
     """
     ev, v = J.with_parsed(notifiable(events), "data")
-    ev = ev.select("event_id", "match_id", "event_type", "sequence_number", "occurred_at",
+    ev = ev.select("event_id", "match_id", "event_type", "sequence_number", "occurred_at", *of_event,
                    event_players(v).alias("players"))
     order = [F.col("sequence_number").asc_nulls_last(), F.col("occurred_at"), F.col("event_id")]
-    per_level = ev.select("*", F.explode(admitting_levels(F.col("event_type"))).alias("level"))
+    fans = followers(users.withColumn("language", language(F.col("language"))), "language", *of_user).filter("level != 'NONE'")
+    sent = ["user_id", "language", *of_user, "match_id"]
+    per_level = ev.withColumn("level", F.explode(admitting_levels(F.col("event_type"))))
     first_per_level = (per_level.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("match_id", "level").orderBy(*order))).filter(F.col("_rank") <= cap))
-    aud = match_audience(matches, users)
-    lang = users.select("user_id", language(F.col("language")).alias("language"))
-    from_match = first_per_level.join(aud, ["match_id", "level"]).select("user_id", "event_id", "match_id", "event_type")
-
-    from_player = (ev.select("*", F.explode("players").alias("player_id"))
-                   .join(player_followers(users), "player_id")
-                   .filter(F.array_contains(admitting_levels(F.col("event_type")), F.col("level")))
-                   .join(aud.select("match_id", "user_id"), ["match_id", "user_id"], "left_anti")
-                   .dropDuplicates(["user_id", "event_id"]))
+        Window.partitionBy("match_id", "level").orderBy(*order))).filter(F.col("_rank") <= cap)
+        .groupBy("match_id", "level").agg(F.collect_list(F.struct("event_id", "event_type", *of_event)).alias("_events")))
+    from_match = (match_followers(matches.select(*MATCH_KEYS).join(first_per_level, "match_id"), fans, "level")
+                  .select(*sent, F.inline("_events")))
+
+    from_player = player_audience(ev, matches, fans).dropDuplicates(["user_id", "event_id"])
     from_player = (from_player.withColumn("_rank", F.row_number().over(
         Window.partitionBy("user_id", "match_id").orderBy(*order))).filter(F.col("_rank") <= cap)
-        .select("user_id", "event_id", "match_id", "event_type"))
-    return (from_match.unionByName(from_player).join(lang, "user_id")
+        .select(*sent, "event_id", "event_type", *of_event))
+    return (from_match.unionByName(from_player)
             .withColumn("priority", R.push_priority(F.col("event_type")))
-            .select("user_id", "event_id", "match_id", "event_type", "priority", "language"))
+            .select("user_id", "event_id", "match_id", "event_type", "priority", "language", *of_event, *of_user))
 
 
 # ---------------------------------------------------------------- message text

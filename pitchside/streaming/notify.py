@@ -16,8 +16,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitchside.functions import json as J
 from pitchside.functions import rules as R
-from pitchside.operators.notify import (admitting_levels, event_players, language, match_audience, notifiable,
-                                        player_followers)
+from pitchside.operators.notify import (admitting_levels, event_players, followers, language, match_audience,
+                                        notifiable, player_audience)
 
 OUT = "user_id string, event_id string, match_id string, event_type string"
 STATE = "sent int, seen array<string>"
@@ -49,11 +49,7 @@ def notification_stream(events: DataFrame, matches: DataFrame, users: DataFrame)
     aud = match_audience(matches, users)
     via_match = (ev.select("*", F.explode(admitting_levels(F.col("event_type"))).alias("level"))
                  .join(aud, ["match_id", "level"]).drop("level", "players"))
-    via_player = (ev.select("*", F.explode("players").alias("player_id"))
-                  .join(player_followers(users), "player_id")
-                  .filter(F.array_contains(admitting_levels(F.col("event_type")), F.col("level")))
-                  .join(aud.select("match_id", "user_id"), ["match_id", "user_id"], "left_anti")
-                  .drop("level", "players", "player_id"))
+    via_player = player_audience(ev, matches, followers(users)).drop("level")
     pairs = via_match.unionByName(via_player)
     capped = pairs.groupBy("user_id", "match_id").applyInPandasWithState(
         _cap_fn, OUT, STATE, "append", GroupStateTimeout.NoTimeout)
