@@ -101,27 +101,16 @@ def player_audience(events: DataFrame, matches: DataFrame, fans: DataFrame) -> D
             .drop("players", "player_id", "followed_teams", "followed_competitions", *MATCH_KEYS[1:]))
 
 
-def player_followers(users: DataFrame) -> DataFrame:
-    return (users.select("user_id", level_class(F.col("notification_level")).alias("level"),
-                         F.explode(F.array_distinct(F.col("followed_players"))).alias("player_id"))
-            .filter(F.col("player_id").isNotNull()))
-
-
 def audience_counts(events: DataFrame, matches: DataFrame, users: DataFrame) -> DataFrame:
     """Per notifiable event, the number of distinct users who follow it and whose
     level lets it through (no per-match cap)."""
     ev, v = J.with_parsed(notifiable(events).dropDuplicates(["event_id"]), "data")
     ev = ev.select("event_id", "match_id", "event_type", event_players(v).alias("players"))
-    aud = match_audience(matches, users)
-    per_level = aud.groupBy("match_id", "level").agg(F.count(F.lit(1)).alias("n"))
+    per_level = match_audience(matches, users).groupBy("match_id", "level").agg(F.count(F.lit(1)).alias("n"))
     by_match = (ev.select("event_id", "match_id", F.explode(admitting_levels(F.col("event_type"))).alias("level"))
                 .join(per_level, ["match_id", "level"])
                 .groupBy("event_id").agg(F.sum("n").alias("_m")))
-    by_player = (ev.select("event_id", "match_id", "event_type", F.explode("players").alias("player_id"))
-                 .join(player_followers(users), "player_id")
-                 .filter(F.array_contains(admitting_levels(F.col("event_type")), F.col("level")))
-                 .join(aud.select("match_id", "user_id"), ["match_id", "user_id"], "left_anti")
-                 .groupBy("event_id").agg(F.count_distinct("user_id").alias("_p")))
+    by_player = player_audience(ev, matches, followers(users)).groupBy("event_id").agg(F.count_distinct("user_id").alias("_p"))
     return (ev.select("event_id", "match_id", "event_type")
             .join(by_match, "event_id", "left").join(by_player, "event_id", "left")
             .select("event_id", "match_id", "event_type",

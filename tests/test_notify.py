@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from pitchside.operators.notify import match_audience, route
+from pitchside.operators.notify import audience_counts, match_audience, route
 from pitchside.sources.schemas import MATCH_EVENT, MATCHES, USER_PREFERENCES
 
 AT = datetime(2025, 1, 1, 12)
@@ -56,3 +56,10 @@ def test_a_match_audience_is_not_shuffled(spark):
             ("m2", "all three", "ALL"), ("m2", "league", "GOALS_ONLY"), ("m2", "silent", "NONE")]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_audience_counts_look_up_player_followers_without_the_audience(spark):
+    """The match audience is built once, to be counted, and not again to leave out its members."""
+    counts = audience_counts(_goals(spark), _matches(spark), _users(spark))
+    assert "LeftAnti" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.event_id, r.users) for r in counts.collect()) == [("e00", 4), ("e01", 4)]
