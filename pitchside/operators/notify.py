@@ -250,15 +250,33 @@ def rank_tokens(tokens: DataFrame) -> DataFrame:
                        Scan(row_number="_rank"))
 
 
+def valid_tokens(devices: DataFrame) -> DataFrame:
+    """(user_id, platform, token) of the devices that a provider still serves; repeats are kept."""
+    plat = F.lower(F.trim(F.col("platform")))
+    return (devices.filter(F.col("is_valid") == F.lit(True)).withColumn("platform", plat)
+            .filter(F.col("platform").isin("fcm", "apns")).select("user_id", "platform", "token"))
+
+
+def user_phones(devices: DataFrame) -> DataFrame:
+    """Per user with a valid token, ``phones``: for each platform the number of tokens that only
+    this user has (``own``), and the ranks of those that other users have as well (``shared``).
+
+    Nearly all tokens have one user, so a count stands for them wherever recipients are summed up."""
+    valid = valid_tokens(devices)
+    holders = valid.groupBy("platform", "token").agg(F.min("user_id").alias("user_id"), F.max("user_id").alias("_last"))
+    alone = holders.filter("user_id = _last").select("user_id", "platform", F.lit(None).cast("long").alias("_rank"))
+    ranked = rank_tokens(holders.filter("user_id != _last").select("platform", "token"))
+    shared = valid.join(ranked, ["platform", "token"]).select("user_id", "platform", F.col("_rank").cast("long"))
+    per_platform = alone.union(shared).groupBy("user_id", "platform").agg(
+        F.count_if(F.col("_rank").isNull()).alias("own"), F.collect_set("_rank").alias("shared"))
+    return per_platform.groupBy("user_id").agg(F.collect_list(F.struct("platform", "own", "shared")).alias("phones"))
+
+
 def device_requests(user_ids: DataFrame, devices: DataFrame, fcm_batch: int = R.FCM_BATCH_SIZE) -> DataFrame:
     """Valid tokens of the given users packed into provider requests: FCM tokens
     in ascending order, ``fcm_batch`` per request; one APNs token per request.
     One row per (platform, batch_no, token)."""
-    plat = F.lower(F.trim(F.col("platform")))
-    toks = (devices.filter(F.col("is_valid") == F.lit(True))
-            .withColumn("platform", plat).filter(F.col("platform").isin("fcm", "apns"))
-            .join(user_ids, "user_id", "left_semi")
-            .select("platform", "token").distinct())
+    toks = valid_tokens(devices).join(user_ids, "user_id", "left_semi").select("platform", "token").distinct()
     ranked = rank_tokens(toks)
     batch = F.when(F.col("platform") == "fcm", F.floor((F.col("_rank") - 1) / F.lit(fcm_batch))).otherwise(F.col("_rank") - 1)
     return ranked.select("platform", batch.cast("int").alias("batch_no"), "token")

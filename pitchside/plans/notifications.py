@@ -11,7 +11,7 @@ from pitchside.functions import rules as R
 from pitchside.functions import sqlref as Q
 from pitchside.operators.events import first_copy, running_match_state
 from pitchside.operators.notify import (TEMPLATES, audience_counts, batch_summary, device_requests, needed_variables,
-                                        notifiable, render, route)
+                                        notifiable, render, route, user_phones)
 from pitchside.sources.tables import Tables
 
 _NOTIFIABLE_SQL = ", ".join(f"'{t}'" for t in R.NOTIFIABLE_TYPES)
@@ -158,18 +158,34 @@ FROM r GROUP BY ALL
 """
 
 
-def provider_requests(targets: DataFrame) -> DataFrame:
+def provider_requests(targets: DataFrame, summed: bool = False) -> DataFrame:
     """Messages to single tokens, counted per event and platform: recipients, tokens,
-    complete messages, and the requests they fill, each holding one language's text."""
+    complete messages, and the requests they fill, each holding one language's text.
+    With ``summed``, the targets are those of ``phone_targets``."""
+    if summed:
+        counts = (F.sum("recipients"), F.sum("own") + F.count_distinct("token"),
+                  F.sum(F.when(F.col("complete"), F.col("own") + F.col("token").isNotNull().cast("long")).otherwise(0)))
+    else:
+        counts = F.count_distinct("user_id"), F.count_distinct("token"), F.count_if(F.col("complete"))
     per_text = targets.groupBy("event_id", "platform", "language").agg(
-        F.count_distinct("user_id").alias("recipients"), F.count_distinct("token").alias("tokens"),
-        F.count_if(F.col("complete")).alias("rendered"))
+        *[c.alias(name) for c, name in zip(counts, ("recipients", "tokens", "rendered"))])
     requests = (F.when(F.col("platform") == "fcm", F.ceil(F.col("tokens") / F.lit(R.FCM_BATCH_SIZE)))
                 .otherwise(F.col("tokens")))
     return per_text.withColumn("requests", requests).groupBy("event_id", "platform").agg(
         *[F.sum(c).alias(c) for c in ("recipients", "tokens", "rendered", "requests")])
 
 
+def phone_targets(messages: DataFrame) -> DataFrame:
+    """Messages to users with ``user_phones``, as rows that add up before any shuffle. The first
+    row per message and platform counts the recipient and their ``own`` tokens; ``token`` holds
+    the tokens that other users have as well, one per row."""
+    per_platform = messages.select("event_id", "language", "complete", F.inline("phones"))
+    first = F.coalesce(F.col("_place"), F.lit(0)) == 0
+    return (per_platform.select("event_id", "language", "complete", "platform", "own", F.posexplode_outer("shared").alias("_place", "token"))
+            .select("event_id", "platform", "language", "complete", "token", first.cast("long").alias("recipients"),
+                    F.when(first, F.col("own")).otherwise(0).alias("own")))
+
+
 def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Push service run: routed notifications rendered in each user's language,
     resolved to valid tokens, packed into provider requests, with the sent and
@@ -179,19 +195,20 @@ def push_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     (messages with complete text), sent and failed attempts, retried pairs.
     A request carries one text, so each language fills its own requests; a token
     registered by users of two languages gets both texts and counts twice.
+
+    Texts travel with the events and phones with the users, so messages are counted
+    where routing makes them; neither they nor tokens are shuffled per message.
     """
     t = Tables(spark, tables_dir)
-    routed = route(first_copy(notifiable(t.match_events)), t.matches, t.user_preferences)
     ev, variables = template_variables(t.match_events, t.matches)
-    texts = render(ev.dropDuplicates(["event_id"]), variables).select(
-        "event_id", F.col("language").alias("_lang"), "complete")
-    msgs = routed.join(texts, (routed["event_id"] == texts["event_id"]) & (routed["language"] == texts["_lang"]),
-                       "left").drop(texts["event_id"])
+    texts = (render(ev.dropDuplicates(["event_id"]), variables).filter("complete")
+             .groupBy("event_id").agg(F.collect_set("language").alias("_texts")))
+    events = first_copy(notifiable(t.match_events)).join(texts, "event_id", "left")
+    reachable = t.user_preferences.join(user_phones(t.devices), "user_id")
+    routed = route(events, t.matches, reachable, of_event=("_texts",), of_user=("phones",))
+    complete = F.coalesce(F.array_contains("_texts", F.col("language")), F.lit(False))
+    per_event = provider_requests(phone_targets(routed.withColumn("complete", complete)), summed=True)
     plat = F.lower(F.trim(F.col("platform")))
-    valid = (t.devices.filter(F.col("is_valid") == F.lit(True)).withColumn("platform", plat)
-             .filter(F.col("platform").isin("fcm", "apns")).select("user_id", "platform", "token").distinct())
-    targets = msgs.join(valid, "user_id")
-    per_event = provider_requests(targets)
     attempts = (t.delivery_attempts.dropDuplicates().withColumn("platform", plat)
                 .groupBy("event_id", "platform")
                 .agg(F.count_if(F.col("ok")).alias("sent"), F.count_if(~F.col("ok")).alias("failed"),

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from pitchside.operators.notify import audience_counts, match_audience, route
+from pitchside.operators.notify import audience_counts, match_audience, route, user_phones
+from pitchside.plans.notifications import phone_targets, provider_requests
 from pitchside.sources.schemas import MATCH_EVENT, MATCHES, USER_PREFERENCES
 
 AT = datetime(2025, 1, 1, 12)
@@ -63,3 +64,15 @@ def test_audience_counts_look_up_player_followers_without_the_audience(spark):
     counts = audience_counts(_goals(spark), _matches(spark), _users(spark))
     assert "LeftAnti" not in counts._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.event_id, r.users) for r in counts.collect()) == [("e00", 4), ("e01", 4)]
+
+
+def test_tokens_of_one_user_are_counted_before_messages_are_shuffled(spark):
+    rows = [("u", "fcm", "t1", True), ("u", "FCM ", "t1", True), ("u", "fcm", "t2", True), ("u", "fcm", "both", True), ("u", "fcm", "old", False),
+            ("v", "fcm", "both", True), ("v", "apns", "both", True), ("w", "web", "t3", True)]
+    devices = spark.createDataFrame(rows, "user_id string, platform string, token string, is_valid boolean")
+    phones = user_phones(devices)
+    assert {(r.user_id, p.platform, p.own, len(p.shared)) for r in phones.collect() for p in r.phones} == {
+        ("u", "fcm", 2, 1), ("v", "fcm", 0, 1), ("v", "apns", 1, 0)}
+    messages = phones.select("user_id", "phones", F.lit("e").alias("event_id"), F.lit("fr").alias("language"), F.lit(True).alias("complete"))
+    got = provider_requests(phone_targets(messages), summed=True).select("platform", "recipients", "tokens", "rendered", "requests")
+    assert sorted(map(tuple, got.collect())) == [("apns", 1, 1, 1, 1), ("fcm", 2, 3, 4, 1)]
