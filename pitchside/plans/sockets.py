@@ -94,8 +94,9 @@ def client_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``operators.feed.messages`` gives the messages themselves."""
     t = Tables(spark, tables_dir)
     return client_events(t.socket_log, t.match_events).groupBy("client_id", "match_id").agg(
-        F.count_if("replayed").alias("replayed"), F.count_if(~F.col("replayed")).alias("live"),
-        F.min("sequence_number").alias("first_sequence"), F.max("sequence_number").alias("last_sequence"))
+        F.sum(F.when(F.col("replayed"), F.col("events")).otherwise(0)).alias("replayed"),
+        F.sum(F.when(F.col("replayed"), 0).otherwise(F.col("events"))).alias("live"),
+        F.min("first_sequence").alias("first_sequence"), F.max("last_sequence").alias("last_sequence"))
 
 
 CLIENT_FEED_SQL = f"""
