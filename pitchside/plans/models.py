@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pitchside.functions import json as J
 from pitchside.operators.events import first_copy, running_match_state
 from pitchside.operators.running import Scan
-from pitchside.session import checkpoint_root
+from pitchside.session import checkpoint_root, cut_lineage
 from pitchside.sources.tables import Tables
 
 HELD_OUT_PERCENT = 20
@@ -34,13 +34,17 @@ def split_by_match(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- win probability
 def match_states(events: DataFrame) -> DataFrame:
     """State after each event (score, minute, red cards per side) and the match's
-    final result (0 home win, 1 draw, 2 away win) from its last state."""
+    final result (0 home win, 1 draw, 2 away win) from its last state.
+
+    The states are computed once and kept below ``spark.checkpoint.dir``, as the final
+    results, each pass of the training and the scoring read them."""
     ev = first_copy(events)
     red = F.col("event_type") == "RED_CARD"
-    side = J.side(J.parse("data"))
+    side = F.col("side")  # comes with the state
     scan = Scan(sums={"red_home": (red & (side == "HOME")).cast("long"), "red_away": (red & (side == "AWAY")).cast("long")},
                 row_number="_pos")
-    st = running_match_state(ev, scan)
+    st = cut_lineage(running_match_state(ev, scan).select(
+        "event_id", "match_id", "match_minute", "home_score", "away_score", "red_home", "red_away", "period", "_pos"))
     final = st.groupBy("match_id").agg(F.max_by(F.struct("home_score", "away_score", "period"), "_pos").alias("_f"))
     result = (F.when(F.col("_f.home_score") > F.col("_f.away_score"), 0)
               .when(F.col("_f.home_score") == F.col("_f.away_score"), 1).otherwise(2))

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitchside.plans.models import expected_goals, expected_goals_model, fit_expected_goals, win_probability
+from pitchside.plans.models import expected_goals, expected_goals_model, fit_expected_goals, match_states, win_probability
 from pitchside.sources.tables import Tables
 
 
@@ -44,3 +44,9 @@ def test_expected_goals_of_odd_shots(spark):
     for history in (shots, shots.limit(0)):
         scored = expected_goals(shots, fit_expected_goals(history)).collect()
         assert len(scored) == 2 and all(0 < r.xg < 1 for r in scored)
+
+
+def test_match_states_are_computed_once(spark, tiny_dir):
+    """Training and scoring read the stored states, not the events with their payloads."""
+    plan = match_states(Tables(spark, tiny_dir).match_events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in plan and "Window" not in plan and "parquet" not in plan.lower()
