@@ -87,6 +87,22 @@ def near_fingerprints(queries: DataFrame, corpus: DataFrame) -> DataFrame:
             .filter((distance("q0", "q1", "f0", "f1") <= RADIUS) & first).select("q0", "q1", "f0", "f1"))
 
 
+def edited_texts(documents: DataFrame, following: DataFrame) -> DataFrame:
+    """(doc_id, text, edited): every document with its second half replaced by the beginning of the next one.
+
+    ``following`` has ``edited_id``, ``next_id`` and ``tail``, the number of characters to take.
+    Whole texts are shuffled once: both sides of the join read the same exchange, from which
+    only documents without an id are kept apart.
+    """
+    named = documents.filter("doc_id IS NOT NULL").repartition("doc_id")
+    tails = (named.dropDuplicates(["doc_id"]).join(following, F.col("doc_id") == F.col("next_id"))
+             .select("edited_id", F.expr("left(text, tail)").alias("tail_text")))
+    both = (named.join(tails, F.col("doc_id") == F.col("edited_id"), "left").select("doc_id", "text", "tail_text")
+            .union(documents.filter("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("string"))))
+    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.coalesce("tail_text", F.lit("")))
+    return both.select("doc_id", "text", edited.alias("edited"))
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
@@ -105,12 +121,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         order.select(F.col("doc_id").alias("edited_id"), F.floor(F.col("n") / 2).cast("int").alias("tail"),
                      ((F.col("row_no") + 1) % count).alias("row_no"))
         .join(order.select("row_no", F.col("doc_id").alias("next_id")), "row_no").drop("row_no"))
-    tails = (documents.dropDuplicates(["doc_id"]).join(following, F.col("doc_id") == F.col("next_id"))
-             .select("edited_id", F.expr("left(text, tail)").alias("tail_text")))
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"),
-                      F.coalesce("tail_text", F.lit("")))
-    both = (documents.join(tails, F.col("doc_id") == F.col("edited_id"), "left")
-            .select(F.monotonically_increasing_id().alias("pair"), "doc_id", "text", edited.alias("edited"))
+    both = (edited_texts(documents, following)
+            .select(F.monotonically_increasing_id().alias("pair"), "doc_id", "text", "edited")
             .select("pair", "doc_id", F.length("text").cast("long").alias("n_chars"),
                     F.sha2("edited", 256).alias("edited_sha256"), F.posexplode(F.array("text", "edited")).alias("part", "text")))
     marked = materialise(fingerprints(both))

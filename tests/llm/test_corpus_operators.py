@@ -156,6 +156,14 @@ def test_near_copies_are_found_and_counted(spark, documents, tmp_path):
     assert rows[0].n_near == 4 and rows[0].near_fingerprints == sorted({rows[0].fingerprint, rows[3].fingerprint})
 
 
+def test_edits_shuffle_whole_texts_once(spark, documents):
+    docs = documents(["abcdef", "uvwxyz!", "", "12"]).select(F.expr("nullif(doc_id, 3)").alias("doc_id"), "text")
+    following = spark.createDataFrame([(2, 1, 0), (1, 0, 3), (0, 2, 3)], "edited_id long, next_id long, tail int")
+    edits = simhash.edited_texts(docs, following)
+    assert {r.doc_id: r.edited for r in edits.collect()} == {0: "abc", 1: "uvwxabc", 2: "", None: "1"}
+    assert "ReusedExchange" in edits._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pieces_are_lossless_and_repeat(documents):
     df = documents(ODD + [prose(random.Random(6), 200)])
     encoded = pieces.encode(df, pieces.default_model())
