@@ -16,6 +16,7 @@ of a longer repeated text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.bytetext import LOWER_ASCII, chunks, word_spans
+from pitchside.llm.bytetext import LOWER_ASCII, chunks, mix, word_spans
 from pitchside.llm.corpus import materialise, table
 
 LONGEST = 3
@@ -39,12 +40,14 @@ CHUNK = 1 << 24
 SLICE = 1 << 16
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [32, 9])
-# The language and the phrase, with a tab between them: one short text takes least room in the shuffle.
-COUNTS = "named string, n long"
+# Phrases are dealt to tasks by bucket. Those that share bucket, language and count travel in one row,
+# a line for each, since rows of their own would take twice the room in the shuffle.
+BUCKETS = 1 << 12
+COUNTS = "bucket int, lang string, n long, phrases string"
 
 
 def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Occurrences of all phrases in some texts: (language and phrase, n), each once."""
+    """Occurrences of all phrases in some texts, each once, as rows of ``COUNTS``."""
     data = LOWER_ASCII[data]
     starts, ends, rows = word_spans(data, bounds, _IN_WORD)
     offsets = np.zeros(len(starts) + 1, np.int64)
@@ -53,6 +56,7 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
     letters = data[_IN_WORD[data]]
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
     codes, words = words.indices.to_numpy(), words.dictionary
+    hashes = np.fromiter((crc32(w) for w in words.cast(pa.large_binary()).to_pylist()), np.uint64, len(words))
     del letters, offsets
     # Words stand in one piece if no break and no end of a text lies between them.
     piece = (np.searchsorted(np.flatnonzero(_BREAK[data]), starts) + np.repeat(np.arange(len(rows) - 1), np.diff(rows))).astype(np.int32)
@@ -71,16 +75,26 @@ def _count(langs: pa.Array, data: np.ndarray, bounds: np.ndarray) -> Iterator[pa
         total = [([], "count_all") if size == LONGEST else ("n", "sum")]
         flow = flow.group_by(keys[:size + 1], use_threads=False).aggregate(total).rename_columns([*keys[:size + 1], "n"])
         whole = flow.filter(pc.is_valid(flow[keys[size]]))
-        if size > 1:  # rows that begin alike take less room in the shuffle when they stand together
-            whole = whole.take(np.argsort(whole["w0"].to_numpy() * np.int64(1 << 32) + whole["w1"].to_numpy(), kind="stable"))
+        mixed = np.zeros(len(whole), np.uint64)
+        for k in keys[1:size + 1]:
+            mixed = mix(mixed + hashes[whole[k].to_numpy()])
+        bucket = (mixed % np.uint64(BUCKETS)).astype(np.int64)
+        del mixed
+        # Phrases that share a row come together, and among them those that begin alike, which takes less room.
+        order = bucket << 50 | (whole["lang"].to_numpy() & 63).astype(np.int64) << 44 | np.minimum(whole["n"].to_numpy(), 4095) << 32
+        order = np.argsort(order | whole["w0"].to_numpy() if size else order)
+        whole, bucket = whole.take(order), bucket[order].astype(np.int32)
+        del order
         for start in range(0, len(whole), SLICE):
             part = whole.slice(start, SLICE).combine_chunks()
             texts = [words.take(part[k].combine_chunks()) for k in keys[1:size + 1]]
             phrase = (pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())) if size
                       else pa.array([""] * len(part), pa.large_string()))
-            lang = langs.dictionary.take(part["lang"].combine_chunks()).cast(pa.large_string())
-            named = pc.binary_join_element_wise(lang, phrase, pa.scalar("\t", pa.large_string()))
-            yield pa.record_batch([named.cast(pa.string()), part["n"].combine_chunks()], ["named", "n"])
+            shared = [bucket[start:start + SLICE], part["lang"].to_numpy(), part["n"].to_numpy()]
+            first = np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in shared], axis=0)]))
+            rows = pa.ListArray.from_arrays(pa.array(np.append(first, len(part)), pa.int32()), phrase.cast(pa.string()))
+            yield pa.record_batch([pa.array(shared[0][first]), langs.dictionary.take(pa.array(shared[1][first])).cast(pa.string()),
+                                   pa.array(shared[2][first]), pc.binary_join(rows, "\n")], ["bucket", "lang", "n", "phrases"])
 
 
 def _flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +124,10 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # Most phrases are rare and were summed within the task, so summing before the shuffle again would be wasted.
-    counts = (texts.mapInArrow(_flows, COUNTS).repartition("named").groupBy("named").agg(F.sum("n").alias("f"))
-              .filter((F.col("f") >= min_count) | F.col("named").endswith("\t"))
-              .select(F.regexp_extract("named", r"(?s)^(.*)\t", 1).alias("lang"), F.substring_index("named", "\t", -1).alias("phrase"), "f"))
+    phrases = (texts.mapInArrow(_flows, COUNTS).repartition("bucket")
+               .select("bucket", "lang", "n", F.explode(F.split("phrases", "\n")).alias("phrase")))
+    counts = (phrases.groupBy("bucket", "lang", "phrase").agg(F.sum("n").alias("f"))
+              .filter((F.col("f") >= min_count) | (F.col("phrase") == "")))
     return counts.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("size"), "f")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pitchside.llm import collocations
@@ -52,6 +53,16 @@ def test_equals_a_direct_count(spark, documents, monkeypatch):
     assert _rows(collocations.collocations(docs.repartition(7), top=40)) == expected
 
 
+def test_rare_phrases_share_rows():
+    """Most phrases of a text occur once; a row for each would make the shuffle far larger than the texts."""
+    rng = random.Random(4)
+    text = " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60_000))
+    batch = pa.record_batch([["en"], [text]], ["lang", "text"])
+    rows = [r for b in collocations._flows(iter([batch])) for r in b.to_pylist()]
+    phrases = [p for r in rows for p in r["phrases"].split("\n")]
+    assert len(phrases) == len(set(phrases)) > 170_000 and len(rows) < len(phrases) / 8
+
+
 def test_fixed_wording_is_compacted(documents):
     texts = ["We said so, the whole fixed saying of old comes here"] * 12 + ["saying of new", "whole fixed price"] * 11
     rows = {r.phrase: r for r in collocations.collocations(documents(texts)).collect()}
