@@ -35,7 +35,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 # Bytes of text that a task counts at a time before it passes the sums on.
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 # Phrases that it writes out at a time.
 SLICE = 1 << 16
 _BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + [10, 11, 12, 13])
